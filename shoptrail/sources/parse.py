@@ -67,6 +67,19 @@ def _event_fields(root: Column) -> list[Column]:
     ]
 
 
+def classified_events(lines: DataFrame) -> DataFrame:
+    """Every line with its ``line_class`` and, for accepted lines, the typed fields.
+
+    One parse serves the events, the quarantine and the line checks.  The
+    result holds no VARIANT column, so it can be cached or written.
+    """
+    classified = classify_lines(lines)
+    typed = classified.select(
+        "file_name", "line_no", "ingested_at", "line", "line_class", *_event_fields(F.col("_root"))
+    )
+    return typed.withColumn("received_at", parse_received_at(F.col("received_at_text")))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Accepted lines as typed events, with the extra columns later jobs use.
 
@@ -74,9 +87,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``received_at_text`` (receivedAt as text), ``message_id``, ``ingested_at``
     and ``line`` (the raw text).
     """
-    classified = classify_lines(lines).where(F.col("line_class") == ACCEPTED)
-    typed = classified.select("file_name", "line_no", "ingested_at", "line", *_event_fields(F.col("_root")))
-    return typed.withColumn("received_at", parse_received_at(F.col("received_at_text")))
+    return accepted_of(classified_events(lines))
+
+
+def accepted_of(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("line_class") == ACCEPTED).drop("line_class")
+
+
+def rejected_of(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("line_class") == REJECTED).select("file_name", "line_no", "line")
 
 
 def typed_events(parsed: DataFrame) -> DataFrame:
