@@ -31,29 +31,33 @@ def is_blank(line: Column) -> Column:
     return trimmed(line) == F.lit("")
 
 
-def parse_single_object(line: Column) -> tuple[Column, Column]:
-    """Parse a line that must hold exactly one JSON object.
-
-    Returns ``(root, accepted)``: ``root`` is a VARIANT holding the line as a
-    one-element array (``$[0]`` is the object), ``accepted`` is true only when
-    the trimmed line is one JSON object with nothing after it.
+def wrapped_parse(line: Column) -> Column:
+    """The trimmed line parsed as the only element of a JSON array (``$[0]``).
 
     Spark's JSON parser stops after the first value, so text following an
-    object would otherwise go unnoticed.  Wrapping the line in ``[...]`` makes
-    anything after the object fail or add an element, except a ``]`` that
-    closes the wrapper early; wrapping it in ``{"k": ...}`` makes that ``]`` a
-    syntax error.  Only lines containing ``} ]`` need the second parse.
+    object would otherwise go unnoticed.  Inside ``[...]`` anything after
+    the object is a syntax error or a second element, except a ``]`` that
+    closes the wrapper early; :func:`single_object` checks that case.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), trimmed(line), F.lit("]")))
+
+
+def single_object(line: Column, wrapped: Column) -> Column:
+    """True when the trimmed line is exactly one JSON object with nothing after it.
+
+    ``wrapped`` is :func:`wrapped_parse` of the line.  A line holding ``} ]``
+    is also parsed inside ``{"k": ...}``, where an early ``]`` is a syntax
+    error; lines without that shape never need the second parse.
     """
     text = trimmed(line)
-    root = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    one_element = root.isNotNull() & F.try_variant_get(root, "$[1]", "variant").isNull()
+    one_element = wrapped.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
     second_parse = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}"))).isNotNull()
     accepted = (
         text.startswith("{")
         & one_element
         & F.when(text.rlike(_CLOSE_THEN_BRACKET), second_parse).otherwise(F.lit(True))
     )
-    return root, F.coalesce(accepted, F.lit(False))
+    return F.coalesce(accepted, F.lit(False))
 
 
 def is_container(value: Column) -> Column:
@@ -61,13 +65,23 @@ def is_container(value: Column) -> Column:
     return kind.startswith("ARRAY") | kind.startswith("OBJECT")
 
 
+def _guarded(text: Column, value: Column) -> Column:
+    """``text`` unless ``value`` is an array or object.
+
+    Casting an array or object to text gives JSON starting with '[' or '{',
+    so the type is only inspected for texts that start that way.
+    """
+    maybe_container = text.startswith("[") | text.startswith("{")
+    return F.when(maybe_container, F.when(~is_container(value), text)).otherwise(text)
+
+
 def scalar_text(value: Column) -> Column:
     """Text of a scalar JSON value held in a VARIANT.
 
     Strings are returned unchanged and numbers as their text (7 gives '7').
     JSON null, a missing value, an array and an object all give null.
     """
-    return F.when(~is_container(value), F.try_variant_get(value, "$", "string"))
+    return _guarded(F.try_variant_get(value, "$", "string"), value)
 
 
 def field(root: Column, path: str) -> Column:
@@ -76,10 +90,14 @@ def field(root: Column, path: str) -> Column:
 
 
 def text_field(root: Column, path: str) -> Column:
-    return scalar_text(field(root, path))
+    return _guarded(F.try_variant_get(root, path, "string"), field(root, path))
+
+
+def list_field(root: Column, path: str) -> Column:
+    """The elements of an array field, or null when the field is not an array."""
+    return F.try_variant_get(root, path, "array<variant>")
 
 
-def text_list_field(root: Column, path: str) -> Column:
-    """An array field read element by element with the scalar rule; null if not an array."""
-    items = F.try_variant_get(root, path, "array<variant>")
+def text_list(items: Column) -> Column:
+    """An array of VARIANT elements read element by element with the scalar rule."""
     return F.transform(items, scalar_text)

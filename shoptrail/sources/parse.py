@@ -35,35 +35,42 @@ _OBJ = "$[0]"
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``line_class`` and ``_root`` (the parsed line) to a raw line table.
 
-    The parse is the costly step, so it is evaluated once per line: the
-    parsed value and its class come out of a one-element ``inline``.  A
-    generator's output cannot be substituted into later filters, so the
-    optimizer never copies the parse into the ``line_class`` filter.
+    The parse is the costly step, so it is evaluated exactly once per line:
+    it is the only expression inside a one-element ``inline``.  A
+    generator's output is never substituted into later expressions or
+    filters, so the class test and the field reads all use that one value.
     """
-    blank = J.is_blank(F.col("line"))
-    root, accepted = J.parse_single_object(F.col("line"))
-    parsed = F.when(~blank, F.struct(root.alias("_root"), accepted.alias("_ok"))).otherwise(
-        F.struct(F.lit(None).cast("variant").alias("_root"), F.lit(False).alias("_ok"))
-    )
-    out = lines.select("*", F.inline(F.array(F.struct(blank.alias("_blank"), parsed.alias("_p")))))
+    parsed = lines.select("*", F.inline(F.array(F.struct(J.wrapped_parse(F.col("line")).alias("_root")))))
     line_class = (
-        F.when(F.col("_blank"), F.lit(BLANK)).when(F.col("_p._ok"), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
+        F.when(J.is_blank(F.col("line")), F.lit(BLANK))
+        .when(J.single_object(F.col("line"), F.col("_root")), F.lit(ACCEPTED))
+        .otherwise(F.lit(REJECTED))
     )
-    return out.select(*lines.columns, F.col("_p._root").alias("_root"), line_class.alias("line_class"))
+    return parsed.withColumn("line_class", line_class)
+
+
+# The fields the jobs read, converted in one call per level: the line's
+# object to a struct of VARIANT fields, then ``properties`` likewise (a
+# ``properties`` value that is not an object converts to null).
+_TOP_FIELDS = "struct<anonymousId variant, userId variant, receivedAt variant, event variant, messageId variant, properties variant>"
+_PROPERTY_FIELDS = "struct<section variant, product_id variant, product_type variant>"
 
 
 def _event_fields(root: Column) -> list[Column]:
-    pid = J.field(root, f"{_OBJ}.properties.product_id")
+    top = F.try_variant_get(root, _OBJ, _TOP_FIELDS)
+    props = F.try_variant_get(top["properties"], "$", _PROPERTY_FIELDS)
+    pid = props["product_id"]
+    pid_items = F.try_variant_get(pid, "$", "array<variant>")
     return [
-        J.text_field(root, f"{_OBJ}.anonymousId").alias("anonymous_id"),
-        J.text_field(root, f"{_OBJ}.userId").alias("user_id"),
-        J.text_field(root, f"{_OBJ}.receivedAt").alias("received_at_text"),
-        J.text_field(root, f"{_OBJ}.event").alias("event"),
-        J.text_field(root, f"{_OBJ}.properties.section").alias("section"),
-        J.scalar_text(pid).alias("product_id"),
-        F.transform(F.try_variant_get(pid, "$", "array<variant>"), J.scalar_text).alias("product_list"),
-        J.text_field(root, f"{_OBJ}.properties.product_type").alias("product_type"),
-        J.text_field(root, f"{_OBJ}.messageId").alias("message_id"),
+        J.scalar_text(top["anonymousId"]).alias("anonymous_id"),
+        J.scalar_text(top["userId"]).alias("user_id"),
+        J.scalar_text(top["receivedAt"]).alias("received_at_text"),
+        J.scalar_text(top["event"]).alias("event"),
+        J.scalar_text(props["section"]).alias("section"),
+        F.when(pid_items.isNull(), J.scalar_text(pid)).alias("product_id"),
+        J.text_list(pid_items).alias("product_list"),
+        J.scalar_text(props["product_type"]).alias("product_type"),
+        J.scalar_text(top["messageId"]).alias("message_id"),
     ]
 
 
