@@ -53,7 +53,7 @@ def with_section(events: DataFrame) -> DataFrame:
 
 
 def visitor_paths(events: DataFrame, split_seconds: int = timeline.SPLIT_SECONDS,
-                  extra_keys: tuple[str, ...] = ()) -> DataFrame:
+                  extra_keys: tuple[str, ...] = (), with_first_line: bool = False) -> DataFrame:
     """One row per path occurrence.
 
     Input: events with ``anonymous_id, received_at, file_name, line_no,
@@ -61,7 +61,9 @@ def visitor_paths(events: DataFrame, split_seconds: int = timeline.SPLIT_SECONDS
     Output columns: ``_visitor_null, _visitor, anonymous_id, _segment,
     steps, first_key, first_at, last_at``, where ``first_key`` is the log
     position of the first step.  ``extra_keys`` cut each (key, visitor)
-    timeline separately and are kept in the output.
+    timeline separately and are kept in the output.  ``with_first_line``
+    adds ``visitor_first``, the visitor's earliest ``(file_name, line_no)``
+    among all input events, taken from the same materialised timeline.
     """
     part = (*extra_keys, *VISITOR)
     cols = [*extra_keys, "anonymous_id", *LOG_ORDER, "event", "product_id", "product_type"]
@@ -81,7 +83,11 @@ def visitor_paths(events: DataFrame, split_seconds: int = timeline.SPLIT_SECONDS
     )
     first = F.col("_items")[0]
     last = F.element_at(F.col("_items"), -1)
+    if with_first_line:
+        first_line = segmented.groupBy(*part).agg(F.min(F.struct("file_name", "line_no")).alias("visitor_first"))
+        grouped = grouped.join(first_line, list(part))
     return grouped.select(
+        *(["visitor_first"] if with_first_line else []),
         *part,
         "anonymous_id",
         "_segment",
@@ -124,16 +130,14 @@ def cart_blind_key(steps: Column) -> Column:
     return F.transform(steps, lambda s: F.struct(s["product_id"].alias("product_id"), s["product_type"].alias("product_type")))
 
 
-def first_seen_order(paths: DataFrame, events: DataFrame) -> DataFrame:
+def first_seen_order(paths: DataFrame) -> DataFrame:
     """Add ``seen``: where a path stands in first-seen order.
 
     Visitors are ordered by their earliest line in the log ``(file_name,
-    line_no)`` among ``events``, then each visitor's paths by time.
+    line_no)``, then each visitor's paths by time.  ``paths`` must come from
+    :func:`visitor_paths` with ``with_first_line``.
     """
-    keyed = timeline.with_visitor_key(events.select("anonymous_id", "file_name", "line_no"))
-    first_line = keyed.groupBy(*VISITOR).agg(F.min(F.struct("file_name", "line_no")).alias("_first_line"))
-    joined = paths.join(first_line, list(VISITOR), "left")
-    return joined.withColumn("seen", F.struct(F.col("_first_line").alias("visitor_first"), F.col("first_key").alias("path_first"))).drop("_first_line")
+    return paths.withColumn("seen", F.struct(F.col("visitor_first"), F.col("first_key").alias("path_first")))
 
 
 def count_paths_ignoring_cart(seen_paths: DataFrame) -> DataFrame:

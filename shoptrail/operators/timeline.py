@@ -13,6 +13,12 @@ and the two are combined.  Buckets are a monotone function of the first
 order column, so bucket order agrees with row order.  Level 1 holds at most
 one bucket of one visitor per task; level 2 holds one row per visitor-bucket.
 
+The windowed frame is checkpointed to the session's checkpoint folder
+before the summary is taken from it.  Both the summary and the rows then
+read that written frame (with its partitioning), so the work before it,
+typically parsing the log, runs once, and a lost executor does not force
+that work to be redone.
+
 Null visitors form one visitor.  Internally the visitor is the pair
 ``(_visitor_null, _visitor)`` of non-null columns, so joins on it are plain
 equi-joins that reuse the window's partitioning.
@@ -26,6 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import time_bucket
+from shoptrail.session import checkpoint_dir
 
 # Log order of the events of one visitor.
 LOG_ORDER = ("received_at", "file_name", "line_no")
@@ -45,6 +52,12 @@ def order_key(cols: Sequence[str] = LOG_ORDER) -> Column:
     return F.struct(*[F.col(c) for c in cols])
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and read it back, keeping its partitioning."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _prepared(df: DataFrame, part: Sequence[str], bucket: Column, value: Column, v: str) -> DataFrame:
     return df.withColumn("_bucket", bucket).withColumn(v, value)
 
@@ -67,6 +80,7 @@ def last_before(
     w_all = Window.partitionBy(*part, "_bucket")
     x = x.withColumn("_scan_local", F.last("_scan_v", ignorenulls=True).over(w_local))
     x = x.withColumn("_scan_bucket_last", F.max_by("_scan_v", F.when(F.col("_scan_v").isNotNull(), order_key(order))).over(w_all))
+    x = _materialized(x)
     summary = x.groupBy(*part, "_bucket").agg(F.first("_scan_bucket_last").alias("_scan_bucket_last"))
     w_carry = Window.partitionBy(*part).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*part, "_bucket", F.last("_scan_bucket_last", ignorenulls=True).over(w_carry).alias("_scan_carry"))
@@ -89,6 +103,7 @@ def count_before(
     x = _prepared(df, part, bucket, F.when(condition, F.lit(1)).otherwise(F.lit(0)), "_scan_v")
     w_local = Window.partitionBy(*part, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     x = x.withColumn("_scan_local", F.coalesce(F.sum("_scan_v").over(w_local), F.lit(0)))
+    x = _materialized(x)
     summary = x.groupBy(*part, "_bucket").agg(F.sum("_scan_v").alias("_scan_total"))
     w_carry = Window.partitionBy(*part).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*part, "_bucket", F.coalesce(F.sum("_scan_total").over(w_carry), F.lit(0)).alias("_scan_carry"))

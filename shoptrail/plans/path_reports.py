@@ -188,9 +188,8 @@ def product_path_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def view_anchored_counts_of(events: DataFrame) -> DataFrame:
     """Cart-blind view-anchored path counts with their first-seen position ``seen``."""
-    kept = P.timed(events)
-    seen = P.first_seen_order(P.view_anchored(P.visitor_paths(kept)), kept)
-    return P.count_paths_ignoring_cart(seen)
+    paths = P.view_anchored(P.visitor_paths(P.timed(events), with_first_line=True))
+    return P.count_paths_ignoring_cart(P.first_seen_order(paths))
 
 
 def view_anchored_path_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
