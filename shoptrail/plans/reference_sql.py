@@ -1,0 +1,194 @@
+"""DuckDB SQL stating what several queries return, over the raw tables as views.
+
+Each constant is a complete query over the views ``track_lines``,
+``replay_lines``, ``products`` and ``engagement_totals``.  They restate the
+rules in plain SQL, independently of the Spark plans, and the tests compare
+the two.  DuckDB's JSON reader accepts NaN inside objects and repeated keys,
+which Spark rejects; the comparison holds for logs without them.
+"""
+
+# Characters trimmed from both ends of a line before it is read as JSON.
+_WHITE_SPACE = (
+    "' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12) || chr(28) || chr(29) || chr(30) || chr(31)"
+    " || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196)"
+    " || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233)"
+    " || chr(8239) || chr(8287) || chr(12288)"
+)
+
+_SCALAR = "('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN')"
+
+
+def _text(path: str) -> str:
+    return f"CASE WHEN json_type(t, '{path}') IN {_SCALAR} THEN json_extract_string(t, '{path}') END"
+
+
+def _events_cte(source: str) -> str:
+    pid = "$.properties.product_id"
+    return f"""
+lines AS (
+  SELECT file_name, line_no, ingested_at, line, trim(line, {_WHITE_SPACE}) AS t FROM {source}
+),
+classified AS (
+  SELECT *, CASE WHEN t = '' THEN 'blank'
+                 WHEN json_valid(t) AND json_type(t) = 'OBJECT' THEN 'accepted'
+                 ELSE 'rejected' END AS line_class
+  FROM lines
+),
+parsed AS (
+  SELECT file_name, line_no, ingested_at, line,
+         {_text('$.anonymousId')} AS anonymous_id,
+         {_text('$.userId')} AS user_id,
+         {_text('$.receivedAt')} AS received_at_text,
+         {_text('$.event')} AS event,
+         {_text('$.properties.section')} AS section,
+         {_text(pid)} AS product_id,
+         CASE WHEN json_type(t, '{pid}') = 'ARRAY' THEN
+           list_transform(CAST(json_extract(t, '{pid}') AS JSON[]),
+                          lambda x: CASE WHEN json_type(x) IN {_SCALAR} THEN json_extract_string(x, '$') END)
+         END AS product_list,
+         {_text('$.properties.product_type')} AS product_type,
+         {_text('$.messageId')} AS message_id
+  FROM classified WHERE line_class = 'accepted'
+),
+events AS (
+  SELECT *, CASE WHEN regexp_full_match(received_at_text, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}\\.\\d{{1,6}}Z')
+                 THEN try_cast(received_at_text AS TIMESTAMPTZ) END AS received_at
+  FROM parsed
+)"""
+
+
+TRACK_EVENTS = _events_cte("track_lines")
+
+INGEST_EVENT_LOG_SQL = f"""WITH {TRACK_EVENTS}
+SELECT file_name, line_no, anonymous_id, user_id, received_at, event, section, product_id, product_list, product_type
+FROM events"""
+
+EVENT_LOG_QUARANTINE_SQL = f"""WITH {TRACK_EVENTS}
+SELECT file_name, line_no, line FROM classified WHERE line_class = 'rejected'"""
+
+RECEIVED_AT_VALIDATION_SQL = f"""WITH {TRACK_EVENTS}
+SELECT file_name, line_no, received_at_text AS raw,
+       CASE WHEN received_at_text IS NULL THEN 'missing' ELSE 'bad_format' END AS problem
+FROM events WHERE received_at IS NULL"""
+
+_SECTION_PATHS = """
+kept AS (
+  SELECT * FROM events WHERE section IS NOT NULL AND received_at IS NOT NULL
+),
+numbered AS (
+  SELECT *, coalesce(count(*) FILTER (WHERE event IS DISTINCT FROM 'product_viewed') OVER (
+             PARTITION BY anonymous_id ORDER BY received_at, file_name, line_no
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS segment
+  FROM kept
+),
+paths AS (
+  SELECT anonymous_id, segment,
+         list({'product_id': product_id, 'product_type': product_type, 'in_cart': event = 'product_added_to_cart'}
+              ORDER BY received_at, file_name, line_no) AS steps,
+         min(received_at) AS first_at, max(received_at) AS last_at
+  FROM numbered WHERE event IN ('product_viewed', 'product_added_to_cart')
+  GROUP BY anonymous_id, segment
+)"""
+
+SECTION_PATH_FREQUENCY_SQL = f"""WITH {TRACK_EVENTS}, {_SECTION_PATHS}
+SELECT steps, count(*) AS frequency FROM paths GROUP BY steps"""
+
+_VIEW_ANCHORED_PATHS = """
+kept AS (
+  SELECT * FROM events WHERE received_at IS NOT NULL
+),
+numbered AS (
+  SELECT *, coalesce(count(*) FILTER (WHERE event IS DISTINCT FROM 'product_viewed') OVER (
+             PARTITION BY anonymous_id ORDER BY received_at, file_name, line_no
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS segment
+  FROM kept
+),
+paths AS (
+  SELECT anonymous_id, segment,
+         list({'product_id': product_id, 'product_type': product_type, 'in_cart': event = 'product_added_to_cart'}
+              ORDER BY received_at, file_name, line_no) AS steps
+  FROM numbered WHERE event IN ('product_viewed', 'product_added_to_cart')
+  GROUP BY anonymous_id, segment
+  HAVING bool_or(event = 'product_viewed')
+)"""
+
+VIEW_ANCHORED_PATH_FREQUENCY_EXACT_SQL = f"""WITH {TRACK_EVENTS}, {_VIEW_ANCHORED_PATHS}
+SELECT steps, count(*) AS frequency FROM paths GROUP BY steps"""
+
+_ATTRIBUTED = """
+attributed AS (
+  SELECT e.file_name, e.line_no, e.user_id, e.event, e.received_at, u.element_no, u.product_id
+  FROM events e,
+       LATERAL (SELECT generate_subscripts(ids, 1) AS element_no, unnest(ids) AS product_id
+                FROM (SELECT CASE WHEN e.event = 'plp_scrolled' THEN e.product_list
+                                  WHEN e.event IN ('product_viewed', 'product_added_to_cart', 'product_ordered')
+                                       AND e.product_id IS NOT NULL AND e.product_id <> '' THEN [e.product_id]
+                             END AS ids)) u
+  WHERE e.user_id IS NOT NULL
+),
+counts AS (
+  SELECT user_id, product_id,
+         count(*) FILTER (WHERE event = 'plp_scrolled') AS impression_count,
+         count(*) FILTER (WHERE event = 'product_viewed') AS product_view_count,
+         count(*) FILTER (WHERE event = 'product_added_to_cart') AS added_to_cart_count,
+         count(*) FILTER (WHERE event = 'product_ordered') AS product_order_count
+  FROM attributed GROUP BY user_id, product_id
+)"""
+
+USER_PRODUCT_ENGAGEMENT_SQL = f"""WITH {TRACK_EVENTS}, {_ATTRIBUTED}
+SELECT * FROM counts"""
+
+ATTRIBUTABLE_PRODUCT_EVENTS_SQL = f"""WITH {TRACK_EVENTS}, {_ATTRIBUTED}
+SELECT file_name, line_no, CAST(element_no AS BIGINT) AS element_no, user_id, product_id, event FROM attributed"""
+
+ENGAGEMENT_BY_PRODUCT_SQL = f"""WITH {TRACK_EVENTS}, {_ATTRIBUTED}
+SELECT product_id, count(*) AS users, sum(impression_count)::BIGINT AS impression_count,
+       sum(product_view_count)::BIGINT AS product_view_count, sum(added_to_cart_count)::BIGINT AS added_to_cart_count,
+       sum(product_order_count)::BIGINT AS product_order_count
+FROM counts GROUP BY product_id"""
+
+ENGAGEMENT_BY_USER_SQL = f"""WITH {TRACK_EVENTS}, {_ATTRIBUTED}
+SELECT user_id, count(*) AS products, sum(impression_count)::BIGINT AS impression_count,
+       sum(product_view_count)::BIGINT AS product_view_count, sum(added_to_cart_count)::BIGINT AS added_to_cart_count,
+       sum(product_order_count)::BIGINT AS product_order_count
+FROM counts GROUP BY user_id"""
+
+HOURLY_EVENT_COUNTS_SQL = f"""WITH {TRACK_EVENTS}
+SELECT date_trunc('hour', received_at) AS hour_start, event, count(*) AS events,
+       count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(received_at) > 3600000000) AS late_events
+FROM events WHERE received_at IS NOT NULL GROUP BY ALL"""
+
+EVENT_NAME_PROFILE_SQL = f"""WITH {TRACK_EVENTS}
+SELECT event, count(*) AS events, count(DISTINCT anonymous_id) AS visitors,
+       coalesce(event IN ('product_viewed', 'product_added_to_cart', 'product_ordered', 'plp_scrolled'), false) AS known
+FROM events GROUP BY event"""
+
+EVENTS_BY_SECTION_SQL = f"""WITH {TRACK_EVENTS}
+SELECT section, count(*) AS events, count(*) FILTER (WHERE event = 'product_viewed') AS views,
+       count(*) FILTER (WHERE event = 'product_added_to_cart') AS cart_adds, count(DISTINCT anonymous_id) AS visitors
+FROM events GROUP BY section"""
+
+UNSEEN_CATALOG_PRODUCTS_SQL = f"""WITH {TRACK_EVENTS},
+refs AS (
+  SELECT product_id AS id FROM events WHERE product_id IS NOT NULL
+  UNION SELECT unnest(product_list) FROM events
+)
+SELECT product_id, product_type, title, listed_at FROM products
+WHERE product_id NOT IN (SELECT id FROM refs WHERE id IS NOT NULL)"""
+
+# Queries whose result these statements fix, by query name.
+BY_QUERY = {
+    "ingest_event_log": INGEST_EVENT_LOG_SQL,
+    "event_log_quarantine": EVENT_LOG_QUARANTINE_SQL,
+    "received_at_validation": RECEIVED_AT_VALIDATION_SQL,
+    "section_path_frequency": SECTION_PATH_FREQUENCY_SQL,
+    "view_anchored_path_frequency_exact": VIEW_ANCHORED_PATH_FREQUENCY_EXACT_SQL,
+    "user_product_engagement": USER_PRODUCT_ENGAGEMENT_SQL,
+    "attributable_product_events": ATTRIBUTABLE_PRODUCT_EVENTS_SQL,
+    "engagement_by_product": ENGAGEMENT_BY_PRODUCT_SQL,
+    "engagement_by_user": ENGAGEMENT_BY_USER_SQL,
+    "hourly_event_counts": HOURLY_EVENT_COUNTS_SQL,
+    "event_name_profile": EVENT_NAME_PROFILE_SQL,
+    "events_by_section": EVENTS_BY_SECTION_SQL,
+    "unseen_catalog_products": UNSEEN_CATALOG_PRODUCTS_SQL,
+}

@@ -1,0 +1,31 @@
+import pytest
+
+import sql_compare
+from shoptrail.plans import engagement_reports, ingest, path_reports, quality
+from shoptrail.plans.reference_sql import BY_QUERY
+
+QUERIES = {
+    "ingest_event_log": ingest.ingest_event_log,
+    "event_log_quarantine": ingest.event_log_quarantine,
+    "received_at_validation": ingest.received_at_validation,
+    "section_path_frequency": path_reports.section_path_frequency,
+    "view_anchored_path_frequency_exact": path_reports.view_anchored_path_frequency_exact,
+    "user_product_engagement": engagement_reports.user_product_engagement,
+    "attributable_product_events": engagement_reports.attributable_product_events,
+    "engagement_by_product": engagement_reports.engagement_by_product,
+    "engagement_by_user": engagement_reports.engagement_by_user,
+    "hourly_event_counts": quality.hourly_event_counts,
+    "event_name_profile": quality.event_name_profile,
+    "events_by_section": quality.events_by_section,
+    "unseen_catalog_products": quality.unseen_catalog_products,
+}
+
+
+@pytest.mark.parametrize("name", sorted(BY_QUERY))
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_query_matches_reference_sql(spark, data_dir, name, scale):
+    d = f"{data_dir}/{scale}"
+    df = QUERIES[name](spark, d)
+    cols, expected = sql_compare.duck_rows(d, BY_QUERY[name])
+    assert list(cols) == df.columns
+    assert sql_compare.normalized(df.collect()) == sql_compare.normalized(expected)
