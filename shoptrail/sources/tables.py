@@ -44,8 +44,7 @@ def read_text_log(spark: SparkSession, path: str, ingested_at=None) -> DataFrame
     file; collector files are closed hourly, so they stay small.
     """
     files = (
-        spark.read.option("wholetext", "true")
-        .text(path)
+        spark.read.text(path, wholetext=True)
         .select(F.col("_metadata.file_path").alias("file_name"), F.col("value"),
                 F.col("_metadata.file_modification_time").alias("modified_at"))
     )
