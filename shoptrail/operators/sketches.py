@@ -8,6 +8,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.session import materialize
+
 # HLL sketch size (log2 of buckets): 2^14 buckets give about 0.8% relative
 # standard error; sketches of this size merge with ``hll_union_agg``.
 HLL_LG_K = 14
@@ -56,11 +58,11 @@ def heavy_hitters(df: DataFrame, key: str, k: int, min_share: float) -> DataFram
     which keeps the merged error within N / (k + 1) for N rows.  Output:
     ``key``, ``estimate`` (never above the true count) and ``total`` (N).
     """
-    summaries = df.select(F.col(key).cast("string").alias("key")).mapInPandas(
+    summaries = materialize(df.select(F.col(key).cast("string").alias("key")).mapInPandas(
         _misra_gries_partition(k), "key string, count long, rows long"
-    )
+    ))
     total = summaries.agg(F.sum("rows")).first()[0] or 0
-    merged = summaries.where(F.col("key").isNotNull()).groupBy("key").agg(F.sum("count").alias("count"))
+    merged = materialize(summaries.where(F.col("key").isNotNull()).groupBy("key").agg(F.sum("count").alias("count")))
     # The (k+1)-th largest merged counter: a bounded top-k.
     top = merged.orderBy(F.col("count").desc()).limit(k + 1).agg(F.min("count"), F.count(F.lit(1))).first()
     cut = top[0] if top[1] == k + 1 else 0

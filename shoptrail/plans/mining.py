@@ -18,7 +18,7 @@ from shoptrail.operators import paths as P
 from shoptrail.operators import timeline
 from shoptrail.plans.common import track_events
 from shoptrail.plans.path_reports import product_transition_probabilities
-from shoptrail.session import checkpoint_dir
+from shoptrail.session import checkpoint_dir, materialize
 from shoptrail.sources import tables
 
 
@@ -36,6 +36,7 @@ def frequent_view_sequences(spark: SparkSession, tables_dir: str, min_support: f
     seqs = paths.select(
         F.transform(F.filter(F.col("steps"), lambda s: s["product_id"].isNotNull()), lambda s: F.array(s["product_id"])).alias("sequence")
     )
+    seqs = materialize(seqs)
     miner = PrefixSpan(minSupport=min_support, maxPatternLength=max_length, sequenceCol="sequence")
     found = miner.findFrequentSequentialPatterns(seqs)
     return found.select(F.flatten("sequence").alias("sequence"), F.col("freq").cast("long").alias("support"))
@@ -109,12 +110,12 @@ def implicit_feedback_recommendations(spark: SparkSession, tables_dir: str, k: i
     strength = (
         F.col("impression_count") * 0.1 + F.col("product_view_count") + F.col("added_to_cart_count") * 3 + F.col("product_order_count") * 5
     ).cast("float")
-    ratings = counts.select("user_id", "product_id", strength.alias("strength")).where(F.col("strength") > 0)
+    ratings = materialize(counts.select("user_id", "product_id", strength.alias("strength")).where(F.col("strength") > 0))
     indexers = Pipeline(stages=[
         StringIndexer(inputCol="user_id", outputCol="user_ix"),
         StringIndexer(inputCol="product_id", outputCol="item_ix"),
     ]).fit(ratings)
-    indexed = indexers.transform(ratings)
+    indexed = materialize(indexers.transform(ratings))
     als = ALS(userCol="user_ix", itemCol="item_ix", ratingCol="strength", implicitPrefs=True, rank=16, maxIter=10,
               regParam=0.05, alpha=10.0, coldStartStrategy="drop", seed=7)
     model = als.fit(indexed)
@@ -158,7 +159,7 @@ def cart_add_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame
     engagement counts (label: at least one cart add) and scores every pair.
     Output: ``user_id, product_id, probability, label``.
     """
-    data = propensity_features(E.user_product_engagement(track_events(spark, tables_dir)))
+    data = materialize(propensity_features(E.user_product_engagement(track_events(spark, tables_dir))))
     model = fit_propensity(data)
     scored = model.transform(data)
     return scored.select("user_id", "product_id", vector_to_array("probability")[1].alias("probability"),
@@ -174,6 +175,7 @@ def product_embeddings_from_paths(spark: SparkSession, tables_dir: str, size: in
     sentences = paths.select(
         F.transform(F.filter("steps", lambda s: s["product_id"].isNotNull()), lambda s: s["product_id"]).alias("ids")
     ).where(F.size("ids") > 0)
+    sentences = materialize(sentences)
     model = Word2Vec(vectorSize=size, minCount=1, windowSize=5, maxIter=3, seed=11, inputCol="ids", outputCol="v",
                      numPartitions=max(1, spark.sparkContext.defaultParallelism // 2)).fit(sentences)
     return model.getVectors().select(F.col("word").alias("product_id"), vector_to_array("vector").alias("vector"))
@@ -201,7 +203,7 @@ def visitor_segments(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFr
     """
     feats = visitor_features(track_events(spark, tables_dir))
     cols = ["events", "views", "cart_adds", "orders", "scrolls", "products", "days"]
-    logged = feats.select("anonymous_id", *cols, *[F.log1p(c).alias(f"log_{c}") for c in cols])
+    logged = materialize(feats.select("anonymous_id", *cols, *[F.log1p(c).alias(f"log_{c}") for c in cols]))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=[f"log_{c}" for c in cols], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),

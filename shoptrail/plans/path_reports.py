@@ -11,6 +11,7 @@ from shoptrail.operators import paths as P
 from shoptrail.operators import ranking, timeline
 from shoptrail.plans.common import parsed_all, track_events
 from shoptrail.plans import dedupe as D
+from shoptrail.session import materialize
 
 
 # ---- section paths ---------------------------------------------------------
@@ -60,16 +61,14 @@ def heavy_visitor_ids(events: DataFrame, share: float) -> DataFrame:
     The total is one number, read back to the driver, so the filter is a
     plain comparison with a literal.
     """
-    total = events.count()
-    per_visitor = events.where(F.col("anonymous_id").isNotNull()).groupBy("anonymous_id").agg(
-        F.count(F.lit(1)).alias("events")
-    )
-    return per_visitor.where(F.col("events") > F.lit(total * share)).select("anonymous_id")
+    per_visitor = materialize(events.groupBy("anonymous_id").agg(F.count(F.lit(1)).alias("events")))
+    total = per_visitor.agg(F.sum("events")).first()[0] or 0
+    return per_visitor.where(F.col("anonymous_id").isNotNull() & (F.col("events") > F.lit(total * share))).select("anonymous_id")
 
 
 def section_path_frequency_without_crawlers(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
     """Section path counts after removing every visitor with more than ``share`` of the log."""
-    events = track_events(spark, tables_dir)
+    events = materialize(track_events(spark, tables_dir))
     # At most 1/share visitors can hold more than share of the lines, so the
     # crawler list is bounded and safe to broadcast.
     crawlers = heavy_visitor_ids(events, share)
@@ -145,9 +144,9 @@ def product_view_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def transition_probabilities_of(transitions: DataFrame) -> DataFrame:
-    pairs = transitions.where(F.col("from_product_id").isNotNull() & F.col("to_product_id").isNotNull()).groupBy(
+    pairs = materialize(transitions.where(F.col("from_product_id").isNotNull() & F.col("to_product_id").isNotNull()).groupBy(
         "from_product_id", "to_product_id"
-    ).agg(F.sum("transitions").cast("long").alias("transitions"))
+    ).agg(F.sum("transitions").cast("long").alias("transitions")))
     out_total = pairs.groupBy("from_product_id").agg(F.sum("transitions").alias("_out"))
     return pairs.join(out_total, "from_product_id").select(
         "from_product_id", "to_product_id", "transitions",
@@ -223,7 +222,7 @@ def view_anchored_visitor_paths(spark: SparkSession, tables_dir: str) -> DataFra
 
 def path_report_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Section and view-anchored (cart-aware) counts side by side."""
-    events = track_events(spark, tables_dir)
+    events = materialize(track_events(spark, tables_dir))
     a = section_path_frequency_of(events).withColumnRenamed("frequency", "section_frequency")
     b = view_anchored_path_frequency_exact_of(events).withColumnRenamed("frequency", "view_anchored_frequency")
     both = a.join(b, "steps", "full_outer")
@@ -276,9 +275,9 @@ def visitor_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30
 
 def heavy_visitors(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The visitors with the most events (ties at the k-th kept), with their share of the log."""
-    events = track_events(spark, tables_dir)
-    total = events.count()
-    named = events.where(F.col("anonymous_id").isNotNull()).groupBy("anonymous_id").agg(F.count(F.lit(1)).alias("events"))
+    per_visitor = materialize(track_events(spark, tables_dir).groupBy("anonymous_id").agg(F.count(F.lit(1)).alias("events")))
+    total = per_visitor.agg(F.sum("events")).first()[0] or 0
+    named = per_visitor.where(F.col("anonymous_id").isNotNull())
     top = ranking.top_with_ties(named, "events", k)
     return top.select("anonymous_id", "rank", "events", (F.col("events") / F.lit(float(total))).cast("double").alias("share"))
 

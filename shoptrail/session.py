@@ -62,3 +62,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint folder for one run's output."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/shoptrail-{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and return a DataFrame reading it back.
+
+    Used where one result feeds several branches or jobs, so the work behind
+    it (typically parsing the log) runs once, and a lost executor does not
+    force it to be redone.  The written data keeps its partitioning.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
