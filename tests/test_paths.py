@@ -152,3 +152,12 @@ def test_sessions_and_orphans_match_brute_force(spark, data_dir):
     assert got == sessions
     got = {r.product_id: (r.cart_adds, r.orphans) for r in R.orphan_cart_adds(spark, d).collect()}
     assert got == {p: (carts[p], orphans[p]) for p in carts}
+
+
+def test_segments_regroup_into_the_counted_paths(spark, data_dir):
+    from shoptrail.plans import steps
+
+    d = f"{data_dir}/sf0.001"
+    seg = steps.segment_paths(spark, d).where("kind <> 'other'")
+    per_path = seg.groupBy(F.col("anonymous_id").isNull().alias("n"), "anonymous_id", "segment").count()
+    assert per_path.count() == R.section_path_frequency(spark, d).agg(F.sum("frequency")).first()[0]
