@@ -79,7 +79,7 @@ def write_lines(df: DataFrame, path: str, column: str = "line", single_file: boo
     """Write one text line per row, replacing earlier output.
 
     ``single_file`` keeps the DataFrame's order in one file; use it only for
-    reports whose contract is one ordered file.
+    reports that must be one ordered file.
     """
     out = df.select(F.col(column))
     if single_file:

@@ -2,7 +2,7 @@ import pytest
 
 import sql_compare
 from shoptrail.plans import engagement_reports, ingest, path_reports, quality
-from shoptrail.plans.reference_sql import BY_QUERY
+from shoptrail.plans.result_sql import BY_QUERY
 
 QUERIES = {
     "ingest_event_log": ingest.ingest_event_log,
@@ -23,7 +23,7 @@ QUERIES = {
 
 @pytest.mark.parametrize("name", sorted(BY_QUERY))
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])
-def test_query_matches_reference_sql(spark, data_dir, name, scale):
+def test_query_matches_result_sql(spark, data_dir, name, scale):
     d = f"{data_dir}/{scale}"
     df = QUERIES[name](spark, d)
     cols, expected = sql_compare.duck_rows(d, BY_QUERY[name])
