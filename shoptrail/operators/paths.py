@@ -53,7 +53,8 @@ def with_section(events: DataFrame) -> DataFrame:
 
 
 def visitor_paths(events: DataFrame, split_seconds: int = timeline.SPLIT_SECONDS,
-                  extra_keys: tuple[str, ...] = (), with_first_line: bool = False) -> DataFrame:
+                  extra_keys: tuple[str, ...] = (), with_first_line: bool = False,
+                  max_group_rows: int = timeline.MAX_GROUP_ROWS) -> DataFrame:
     """One row per path occurrence.
 
     Input: events with ``anonymous_id, received_at, file_name, line_no,
@@ -69,7 +70,8 @@ def visitor_paths(events: DataFrame, split_seconds: int = timeline.SPLIT_SECONDS
     cols = [*extra_keys, "anonymous_id", *LOG_ORDER, "event", "product_id", "product_type"]
     keyed = timeline.with_visitor_key(events.select(*cols)).withColumn("_kind", event_kind(F.col("event")))
     breaker = F.when(F.col("_kind") != F.lit(VIEW), timeline.order_key())
-    segmented = timeline.last_before(keyed, breaker, "_segment", part=part, split_seconds=split_seconds)
+    segmented = timeline.last_before(keyed, breaker, "_segment", part=part, split_seconds=split_seconds,
+                                     max_group_rows=max_group_rows)
     step_rows = segmented.where(F.col("_kind") != F.lit(OTHER))
     item = F.struct(
         *[F.col(c) for c in LOG_ORDER],
@@ -103,20 +105,24 @@ def view_anchored(paths: DataFrame) -> DataFrame:
     return paths.where(~F.col("steps")[0]["in_cart"])
 
 
-def section_paths(events: DataFrame, split_seconds: int = timeline.SPLIT_SECONDS) -> DataFrame:
-    return visitor_paths(with_section(timed(events)), split_seconds)
+def section_paths(events: DataFrame, split_seconds: int = timeline.SPLIT_SECONDS,
+                  max_group_rows: int = timeline.MAX_GROUP_ROWS) -> DataFrame:
+    return visitor_paths(with_section(timed(events)), split_seconds, max_group_rows=max_group_rows)
 
 
-def view_anchored_paths(events: DataFrame, split_seconds: int = timeline.SPLIT_SECONDS) -> DataFrame:
-    return view_anchored(visitor_paths(timed(events), split_seconds))
+def view_anchored_paths(events: DataFrame, split_seconds: int = timeline.SPLIT_SECONDS,
+                        max_group_rows: int = timeline.MAX_GROUP_ROWS) -> DataFrame:
+    return view_anchored(visitor_paths(timed(events), split_seconds, max_group_rows=max_group_rows))
 
 
-def numbered_paths(paths: DataFrame, split_seconds: int = timeline.SPLIT_SECONDS) -> DataFrame:
+def numbered_paths(paths: DataFrame, split_seconds: int = timeline.SPLIT_SECONDS,
+                   max_group_rows: int = timeline.MAX_GROUP_ROWS) -> DataFrame:
     """Add ``path_no``: each visitor's paths numbered 1, 2, ... in time order."""
     flat = paths.withColumn("_fa", F.col("first_key.received_at")).withColumn("_ff", F.col("first_key.file_name")).withColumn(
         "_fl", F.col("first_key.line_no")
     )
-    out = timeline.count_before(flat, F.lit(True), "_before", order=("_fa", "_ff", "_fl"), split_seconds=split_seconds)
+    out = timeline.count_before(flat, F.lit(True), "_before", order=("_fa", "_ff", "_fl"), split_seconds=split_seconds,
+                                max_group_rows=max_group_rows)
     return out.withColumn("path_no", F.col("_before") + 1).drop("_before", "_fa", "_ff", "_fl")
 
 

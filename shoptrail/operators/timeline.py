@@ -1,8 +1,12 @@
 """Ordered per-visitor scans that stay parallel when one visitor is huge.
 
 A visitor's timeline is walked in ``(received_at, file_name, line_no)`` order.
-A plain ``Window.partitionBy(visitor)`` would put a crawler holding a third
-of the log into one task.  Instead each scan runs in two levels:
+The scan input is first written to the checkpoint folder (so the work
+before it, typically parsing the log, runs once) and the row count of its
+largest group is read.  Up to ``MAX_GROUP_ROWS`` rows per group, one window
+per visitor does the scan.  Beyond that, a plain ``Window.partitionBy``
+would put a crawler holding a large share of the log into one task, so the
+scan runs in two levels:
 
 1. a window over ``(visitor, time bucket)`` computes the running value inside
    each bucket;
@@ -13,12 +17,6 @@ and the two are combined.  Buckets are a monotone function of the first
 order column, so bucket order agrees with row order.  Level 1 holds at most
 one bucket of one visitor per task; level 2 holds one row per visitor-bucket.
 
-The windowed frame is checkpointed to the session's checkpoint folder
-before the summary is taken from it.  Both the summary and the rows then
-read that written frame (with its partitioning), so the work before it,
-typically parsing the log, runs once, and a lost executor does not force
-that work to be redone.
-
 Null visitors form one visitor.  Internally the visitor is the pair
 ``(_visitor_null, _visitor)`` of non-null columns, so joins on it are plain
 equi-joins that reuse the window's partitioning.
@@ -32,13 +30,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import time_bucket
-from shoptrail.session import checkpoint_dir
+from shoptrail.session import materialize
 
 # Log order of the events of one visitor.
 LOG_ORDER = ("received_at", "file_name", "line_no")
 VISITOR = ("_visitor_null", "_visitor")
 # Default width of a time bucket for the split scans, in seconds.
 SPLIT_SECONDS = 900
+# Largest group (rows of one visitor) a single task may scan in order; a
+# larger group switches the scan to two levels.
+MAX_GROUP_ROWS = 2_000_000
 
 
 def with_visitor_key(events: DataFrame, id_col: str = "anonymous_id") -> DataFrame:
@@ -52,14 +53,10 @@ def order_key(cols: Sequence[str] = LOG_ORDER) -> Column:
     return F.struct(*[F.col(c) for c in cols])
 
 
-def _materialized(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and read it back, keeping its partitioning."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def _prepared(df: DataFrame, part: Sequence[str], bucket: Column, value: Column, v: str) -> DataFrame:
-    return df.withColumn("_bucket", bucket).withColumn(v, value)
+def _needs_split(x: DataFrame, part: Sequence[str], max_group_rows: int) -> bool:
+    """Whether the largest partition group holds more than ``max_group_rows`` rows."""
+    largest = x.groupBy(*part).count().agg(F.max("count")).first()[0] or 0
+    return largest > max_group_rows
 
 
 def last_before(
@@ -69,24 +66,26 @@ def last_before(
     part: Sequence[str] = VISITOR,
     order: Sequence[str] = LOG_ORDER,
     split_seconds: int = SPLIT_SECONDS,
+    max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Add ``name``: the non-null ``value`` of the latest earlier row of the same partition.
 
     Null when no earlier row has a value.  ``order[0]`` must be a timestamp.
     """
-    bucket = time_bucket(F.col(order[0]), split_seconds)
-    x = _prepared(df, part, bucket, value, "_scan_v")
+    x = materialize(df.withColumn("_scan_v", value))
+    if not _needs_split(x, part, max_group_rows):
+        w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return x.withColumn(name, F.last("_scan_v", ignorenulls=True).over(w)).drop("_scan_v")
+    x = x.withColumn("_bucket", time_bucket(F.col(order[0]), split_seconds))
     w_local = Window.partitionBy(*part, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    w_all = Window.partitionBy(*part, "_bucket")
     x = x.withColumn("_scan_local", F.last("_scan_v", ignorenulls=True).over(w_local))
-    x = x.withColumn("_scan_bucket_last", F.max_by("_scan_v", F.when(F.col("_scan_v").isNotNull(), order_key(order))).over(w_all))
-    x = _materialized(x)
-    summary = x.groupBy(*part, "_bucket").agg(F.first("_scan_bucket_last").alias("_scan_bucket_last"))
+    valued = F.when(F.col("_scan_v").isNotNull(), order_key(order))
+    summary = x.groupBy(*part, "_bucket").agg(F.max_by("_scan_v", valued).alias("_scan_bucket_last"))
     w_carry = Window.partitionBy(*part).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*part, "_bucket", F.last("_scan_bucket_last", ignorenulls=True).over(w_carry).alias("_scan_carry"))
     out = x.join(carry, [*part, "_bucket"], "left")
     return out.withColumn(name, F.coalesce(F.col("_scan_local"), F.col("_scan_carry"))).drop(
-        "_scan_v", "_scan_local", "_scan_bucket_last", "_scan_carry", "_bucket"
+        "_scan_v", "_scan_local", "_scan_carry", "_bucket"
     )
 
 
@@ -97,13 +96,16 @@ def count_before(
     part: Sequence[str] = VISITOR,
     order: Sequence[str] = LOG_ORDER,
     split_seconds: int = SPLIT_SECONDS,
+    max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Add ``name``: how many earlier rows of the same partition satisfy ``condition``."""
-    bucket = time_bucket(F.col(order[0]), split_seconds)
-    x = _prepared(df, part, bucket, F.when(condition, F.lit(1)).otherwise(F.lit(0)), "_scan_v")
+    x = materialize(df.withColumn("_scan_v", F.when(condition, F.lit(1)).otherwise(F.lit(0))))
+    if not _needs_split(x, part, max_group_rows):
+        w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return x.withColumn(name, F.coalesce(F.sum("_scan_v").over(w), F.lit(0)).cast("long")).drop("_scan_v")
+    x = x.withColumn("_bucket", time_bucket(F.col(order[0]), split_seconds))
     w_local = Window.partitionBy(*part, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     x = x.withColumn("_scan_local", F.coalesce(F.sum("_scan_v").over(w_local), F.lit(0)))
-    x = _materialized(x)
     summary = x.groupBy(*part, "_bucket").agg(F.sum("_scan_v").alias("_scan_total"))
     w_carry = Window.partitionBy(*part).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*part, "_bucket", F.coalesce(F.sum("_scan_total").over(w_carry), F.lit(0)).alias("_scan_carry"))

@@ -46,13 +46,26 @@ def test_f1_view_anchored_merged_in_first_seen_order(spark):
 
 
 @pytest.mark.parametrize("split_seconds", [1, 900, 10**7])
-def test_split_width_does_not_change_paths(spark, split_seconds):
+def test_two_level_scan_gives_the_same_paths(spark, split_seconds):
     events = _events(spark, fixtures.F1 + fixtures.F2)
-    counts = P.count_paths(P.section_paths(events, split_seconds=split_seconds))
+    counts = P.count_paths(P.section_paths(events, split_seconds=split_seconds, max_group_rows=0))
     base = P.count_paths(P.section_paths(events))
     assert sorted(map(str, counts.collect())) == sorted(map(str, base.collect()))
 
 
+@pytest.mark.parametrize("max_group_rows", [0, 10**9])
+def test_both_scan_plans_match_brute_force(spark, data_dir, max_group_rows):
+    d = f"{data_dir}/odd"
+    ev = _brute_events(data_dir, "odd")
+    events = parse.typed_events(parse.parse_lines(spark.read.parquet(f"{d}/track_lines.parquet")))
+    got = {steps_key(r.steps): r.frequency for r in P.count_paths(P.section_paths(events, max_group_rows=max_group_rows)).collect()}
+    assert got == dict(brute.count(brute.section_visitor_paths(ev)))
+    paths = P.numbered_paths(P.view_anchored_paths(events, max_group_rows=max_group_rows), max_group_rows=max_group_rows)
+    got = {(r.anonymous_id, r.path_no): steps_key(r.steps) for r in paths.collect()}
+    expected = {(v, i): tuple(s for s, _ in p) for v, ps in brute.view_anchored_visitor_paths(ev).items() for i, p in enumerate(ps, 1)}
+    assert got == expected
+
+
 def _brute_events(data_dir, scale):
     rows = duckdb.sql(f"select file_name, line_no, line from '{data_dir}/{scale}/track_lines.parquet'").fetchall()
     return brute.events_of(rows)
