@@ -40,6 +40,8 @@ def test_f1_view_anchored_exact(spark):
 def test_f1_view_anchored_merged_in_first_seen_order(spark):
     counts = R.view_anchored_counts_of(_events(spark, fixtures.F1))
     ranked = ranking.global_row_number(counts, [F.col("seen")], "rank").orderBy("rank")
+    distributed = ranking.global_row_number(counts, [F.col("seen")], "rank", max_single_task_rows=0)
+    assert sorted(map(str, distributed.collect())) == sorted(map(str, ranked.collect()))
     lines = [r.line for r in ranked.select(render.path_line_quoted(F.col("steps"), F.col("frequency")).alias("line")).collect()]
     assert lines == fixtures.F1_VIEW_ANCHORED_MERGED
     assert [r["rank"] for r in ranked.collect()] == [1, 2, 3, 4, 5]
@@ -174,3 +176,9 @@ def test_segments_regroup_into_the_counted_paths(spark, data_dir):
     seg = steps.segment_paths(spark, d).where("kind <> 'other'")
     per_path = seg.groupBy(F.col("anonymous_id").isNull().alias("n"), "anonymous_id", "segment").count()
     assert per_path.count() == R.section_path_frequency(spark, d).agg(F.sum("frequency")).first()[0]
+
+
+def test_distributed_rank_is_dense_and_ordered(spark):
+    df = spark.range(0, 5000, 1, 7).select((F.col("id") * 7919 % 5000).alias("k"))
+    ranked = ranking.global_row_number(df, [F.col("k")], "rank", max_single_task_rows=0).collect()
+    assert sorted((r.k, r["rank"]) for r in ranked) == [(k, k + 1) for k in range(5000)]
