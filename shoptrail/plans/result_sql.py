@@ -176,6 +176,138 @@ refs AS (
 SELECT product_id, product_type, title, listed_at FROM products
 WHERE product_id NOT IN (SELECT id FROM refs WHERE id IS NOT NULL)"""
 
+ALL_EVENTS = _events_cte("(SELECT * FROM track_lines UNION ALL SELECT * FROM replay_lines)")
+
+LATE_ARRIVAL_REPORT_SQL = f"""WITH {ALL_EVENTS}
+SELECT file_name, count(*) AS lines, count(received_at) AS timed,
+       count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(received_at) > 3600000000) AS late,
+       CAST(max(floor((epoch_us(ingested_at) - epoch_us(received_at)) / 1000000)) AS BIGINT) AS max_delay_seconds
+FROM events GROUP BY file_name"""
+
+EVENT_LOG_QUALITY_REPORT_SQL = f"""WITH {TRACK_EVENTS}
+SELECT 'blank' AS "check", count(*) FILTER (WHERE line_class = 'blank') AS lines FROM classified
+UNION ALL SELECT 'rejected', count(*) FILTER (WHERE line_class = 'rejected') FROM classified
+UNION ALL SELECT 'no_received_at', count(*) FILTER (WHERE received_at IS NULL) FROM events
+UNION ALL SELECT 'no_anonymous_id', count(*) FILTER (WHERE anonymous_id IS NULL) FROM events
+UNION ALL SELECT 'no_event', count(*) FILTER (WHERE event IS NULL) FROM events
+UNION ALL SELECT 'unknown_event', count(*) FILTER (WHERE event IS NOT NULL AND event NOT IN
+    ('product_viewed', 'product_added_to_cart', 'product_ordered', 'plp_scrolled')) FROM events
+UNION ALL SELECT 'no_section', count(*) FILTER (WHERE section IS NULL) FROM events
+UNION ALL SELECT 'view_cart_order_without_id', count(*) FILTER (WHERE event IN
+    ('product_viewed', 'product_added_to_cart', 'product_ordered') AND (product_id IS NULL OR product_id = '')) FROM events
+UNION ALL SELECT 'scroll_without_list', count(*) FILTER (WHERE event = 'plp_scrolled'
+    AND (product_list IS NULL OR len(product_list) = 0)) FROM events"""
+
+_SUMS = """sum(impression_count)::BIGINT AS impression_count, sum(product_view_count)::BIGINT AS product_view_count,
+       sum(added_to_cart_count)::BIGINT AS added_to_cart_count, sum(product_order_count)::BIGINT AS product_order_count"""
+
+ENGAGEMENT_BY_PRODUCT_TYPE_SQL = f"""WITH {TRACK_EVENTS}, {_ATTRIBUTED}
+SELECT p.product_type, count(DISTINCT c.product_id) AS products, count(DISTINCT c.user_id) AS users, {_SUMS}
+FROM counts c LEFT JOIN products p ON c.product_id = p.product_id GROUP BY p.product_type"""
+
+ENGAGEMENT_ROLLUP_SQL = f"""WITH {TRACK_EVENTS}, {_ATTRIBUTED}
+SELECT 'pair' AS level, user_id, product_id, impression_count, product_view_count, added_to_cart_count, product_order_count
+FROM counts
+UNION ALL SELECT 'product', NULL, product_id, {_SUMS} FROM counts GROUP BY product_id
+UNION ALL SELECT 'all', NULL, NULL, {_SUMS} FROM counts"""
+
+TOP_PRODUCTS_PER_USER_SQL = f"""WITH {TRACK_EVENTS}, {_ATTRIBUTED}
+SELECT user_id, rank, product_id, product_view_count, added_to_cart_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id
+            ORDER BY product_view_count DESC, added_to_cart_count DESC, product_id) AS rank
+  FROM counts WHERE product_view_count > 0) WHERE rank <= 5"""
+
+PRODUCT_FUNNEL_RATES_SQL = f"""WITH {TRACK_EVENTS}, {_ATTRIBUTED},
+per_product AS (SELECT product_id, {_SUMS} FROM counts GROUP BY product_id)
+SELECT product_id,
+       CASE WHEN impression_count <> 0 THEN product_view_count / impression_count END AS view_rate,
+       CASE WHEN product_view_count <> 0 THEN added_to_cart_count / product_view_count END AS cart_rate,
+       CASE WHEN added_to_cart_count <> 0 THEN product_order_count / added_to_cart_count END AS order_rate
+FROM per_product"""
+
+DAILY_USER_PRODUCT_ENGAGEMENT_SQL = f"""WITH {TRACK_EVENTS}, {_ATTRIBUTED}
+SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, user_id, product_id,
+       count(*) FILTER (WHERE event = 'plp_scrolled') AS impression_count,
+       count(*) FILTER (WHERE event = 'product_viewed') AS product_view_count,
+       count(*) FILTER (WHERE event = 'product_added_to_cart') AS added_to_cart_count,
+       count(*) FILTER (WHERE event = 'product_ordered') AS product_order_count
+FROM attributed WHERE received_at IS NOT NULL GROUP BY ALL"""
+
+UNKNOWN_PRODUCT_REFERENCES_SQL = f"""WITH {TRACK_EVENTS},
+refs AS (
+  SELECT file_name, line_no, received_at, product_id AS ref FROM events
+  UNION ALL SELECT file_name, line_no, received_at, unnest(product_list) FROM events
+)
+SELECT ref AS product_id, count(*) AS "references", count(DISTINCT {{'f': file_name, 'n': line_no}}) AS events,
+       min(received_at) AS first_seen
+FROM refs WHERE ref IS NOT NULL AND ref <> '' AND ref NOT IN (SELECT product_id FROM products)
+GROUP BY ref"""
+
+PRODUCT_TYPE_MISMATCH_SQL = f"""WITH {TRACK_EVENTS}
+SELECT e.product_id, e.product_type AS sent_type, p.product_type AS catalog_type, count(*) AS events,
+       lower(trim(e.product_type, {_WHITE_SPACE})) = lower(trim(p.product_type, {_WHITE_SPACE})) AS same_ignoring_case
+FROM events e JOIN products p ON e.product_id = p.product_id
+WHERE e.product_type IS NOT NULL AND e.product_type <> p.product_type
+GROUP BY e.product_id, e.product_type, p.product_type"""
+
+_TIMELINE = """
+timed AS (
+  SELECT *, lag(event) OVER w AS prev_event, lag(received_at) OVER w AS prev_at,
+         row_number() OVER w AS position
+  FROM events WHERE received_at IS NOT NULL
+  WINDOW w AS (PARTITION BY anonymous_id ORDER BY received_at, file_name, line_no)
+)"""
+
+VISITOR_EVENT_TIMELINE_SQL = f"""WITH {TRACK_EVENTS}, {_TIMELINE}
+SELECT file_name, line_no, anonymous_id, position, received_at, event FROM timed"""
+
+ORPHAN_CART_ADDS_SQL = f"""WITH {TRACK_EVENTS}, {_TIMELINE}
+SELECT product_id, count(*) AS cart_adds,
+       count(*) FILTER (WHERE prev_event IS DISTINCT FROM 'product_viewed') AS orphans
+FROM timed WHERE event = 'product_added_to_cart' GROUP BY product_id"""
+
+VISITOR_SESSIONS_SQL = f"""WITH {TRACK_EVENTS}, {_TIMELINE},
+starts AS (
+  SELECT *, CASE WHEN prev_at IS NULL OR epoch_us(received_at) - epoch_us(prev_at) > 1800000000 THEN 1 ELSE 0 END AS start
+  FROM timed
+),
+numbered AS (
+  SELECT *, sum(start) OVER (PARTITION BY anonymous_id ORDER BY received_at, file_name, line_no
+                             ROWS UNBOUNDED PRECEDING) AS session_no
+  FROM starts
+)
+SELECT anonymous_id, CAST(session_no AS BIGINT) AS session_no, min(received_at) AS started_at, max(received_at) AS ended_at,
+       count(*) AS events, count(*) FILTER (WHERE event = 'product_viewed') AS views,
+       count(*) FILTER (WHERE event = 'product_added_to_cart') AS cart_adds
+FROM numbered GROUP BY anonymous_id, session_no"""
+
+HEAVY_VISITORS_SQL = f"""WITH {TRACK_EVENTS},
+per_visitor AS (SELECT anonymous_id, count(*) AS events FROM events GROUP BY anonymous_id),
+named AS (SELECT * FROM per_visitor WHERE anonymous_id IS NOT NULL),
+ranked AS (SELECT *, rank() OVER (ORDER BY events DESC) AS rank FROM named)
+SELECT anonymous_id, rank, events, events / (SELECT sum(events) FROM per_visitor) AS share
+FROM ranked WHERE events >= (SELECT min(events) FROM (SELECT events FROM named ORDER BY events DESC LIMIT 20))"""
+
+DEDUPE_EVENT_LOG_SQL = f"""WITH {ALL_EVENTS},
+copies AS (
+  SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY ingested_at, file_name, line_no) AS n,
+         count(*) OVER (PARTITION BY message_id) AS copies,
+         count(DISTINCT line) OVER (PARTITION BY message_id) > 1 AS differing
+  FROM events WHERE message_id IS NOT NULL
+)
+SELECT message_id, file_name, line_no, copies, differing FROM copies WHERE n = 1"""
+
+CO_VIEWED_PRODUCT_PAIRS_SQL = f"""WITH {TRACK_EVENTS}, {_ATTRIBUTED},
+viewed AS (SELECT user_id, product_id FROM counts WHERE product_view_count > 0 AND product_id <> '')
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS users
+FROM viewed a JOIN viewed b ON a.user_id = b.user_id AND a.product_id < b.product_id
+GROUP BY a.product_id, b.product_id HAVING count(*) >= 2"""
+
+PATH_LENGTH_DISTRIBUTION_SQL = f"""WITH {TRACK_EVENTS}, {_SECTION_PATHS}
+SELECT CAST(len(steps) AS BIGINT) AS length, steps[-1].in_cart AS ends_in_cart, count(*) AS paths,
+       count(DISTINCT anonymous_id) + max(CASE WHEN anonymous_id IS NULL THEN 1 ELSE 0 END) AS visitors
+FROM paths GROUP BY ALL"""
+
 # Queries whose result these statements fix, by query name.
 BY_QUERY = {
     "ingest_event_log": INGEST_EVENT_LOG_SQL,
@@ -191,4 +323,20 @@ BY_QUERY = {
     "event_name_profile": EVENT_NAME_PROFILE_SQL,
     "events_by_section": EVENTS_BY_SECTION_SQL,
     "unseen_catalog_products": UNSEEN_CATALOG_PRODUCTS_SQL,
+    "late_arrival_report": LATE_ARRIVAL_REPORT_SQL,
+    "event_log_quality_report": EVENT_LOG_QUALITY_REPORT_SQL,
+    "engagement_by_product_type": ENGAGEMENT_BY_PRODUCT_TYPE_SQL,
+    "engagement_rollup": ENGAGEMENT_ROLLUP_SQL,
+    "top_products_per_user": TOP_PRODUCTS_PER_USER_SQL,
+    "product_funnel_rates": PRODUCT_FUNNEL_RATES_SQL,
+    "daily_user_product_engagement": DAILY_USER_PRODUCT_ENGAGEMENT_SQL,
+    "unknown_product_references": UNKNOWN_PRODUCT_REFERENCES_SQL,
+    "product_type_mismatch": PRODUCT_TYPE_MISMATCH_SQL,
+    "visitor_event_timeline": VISITOR_EVENT_TIMELINE_SQL,
+    "orphan_cart_adds": ORPHAN_CART_ADDS_SQL,
+    "visitor_sessions": VISITOR_SESSIONS_SQL,
+    "heavy_visitors": HEAVY_VISITORS_SQL,
+    "dedupe_event_log": DEDUPE_EVENT_LOG_SQL,
+    "co_viewed_product_pairs": CO_VIEWED_PRODUCT_PAIRS_SQL,
+    "path_length_distribution": PATH_LENGTH_DISTRIBUTION_SQL,
 }
