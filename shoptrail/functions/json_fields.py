@@ -75,6 +75,16 @@ def _guarded(text: Column, value: Column) -> Column:
     return F.when(maybe_container, F.when(~is_container(value), text)).otherwise(text)
 
 
+def guarded_text(text: Column, value) -> Column:
+    """``text`` (a field already cast to text) unless the field is an array or object.
+
+    ``value`` builds the field's VARIANT; it is evaluated only for texts
+    starting with '[' or '{', the only texts an array or object can give.
+    """
+    maybe_container = text.startswith("[") | text.startswith("{")
+    return F.when(maybe_container, F.when(~is_container(value()), text)).otherwise(text)
+
+
 def scalar_text(value: Column) -> Column:
     """Text of a scalar JSON value held in a VARIANT.
 
@@ -98,6 +108,17 @@ def list_field(root: Column, path: str) -> Column:
     return F.try_variant_get(root, path, "array<variant>")
 
 
+def guarded_text_list(texts: Column, value: Column) -> Column:
+    """Elements of an array already cast to ``array<string>``, each read with the scalar rule.
+
+    ``value`` is the array as a VARIANT; an element's JSON type is looked up
+    only when its text starts with '[' or '{'.
+    """
+    return F.transform(
+        texts, lambda x, i: guarded_text(x, lambda: F.try_variant_get(value, "$", "array<variant>")[i])
+    )
+
+
 def text_list(items: Column) -> Column:
     """An array of VARIANT elements read element by element with the scalar rule."""
     return F.transform(items, scalar_text)

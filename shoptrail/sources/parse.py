@@ -50,27 +50,34 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 
 # The fields the jobs read, converted in one call per level: the line's
-# object to a struct of VARIANT fields, then ``properties`` likewise (a
-# ``properties`` value that is not an object converts to null).
-_TOP_FIELDS = "struct<anonymousId variant, userId variant, receivedAt variant, event variant, messageId variant, properties variant>"
-_PROPERTY_FIELDS = "struct<section variant, product_id variant, product_type variant>"
+# object to a struct of texts, then ``properties`` likewise (a ``properties``
+# value that is not an object converts to null).  Casting to text turns an
+# array or object into JSON text, so a field whose text starts with '[' or
+# '{' is checked against its JSON type; no other field needs that lookup.
+_TOP_FIELDS = "struct<anonymousId string, userId string, receivedAt string, event string, messageId string, properties variant>"
+_PROPERTY_FIELDS = "struct<section string, product_id variant, product_type string>"
+
+
+def _text(texts: Column, name: str, root: Column, path: str) -> Column:
+    return J.guarded_text(texts[name], lambda: F.try_variant_get(root, path, "variant"))
 
 
 def _event_fields(root: Column) -> list[Column]:
     top = F.try_variant_get(root, _OBJ, _TOP_FIELDS)
-    props = F.try_variant_get(top["properties"], "$", _PROPERTY_FIELDS)
+    props_value = top["properties"]
+    props = F.try_variant_get(props_value, "$", _PROPERTY_FIELDS)
     pid = props["product_id"]
-    pid_items = F.try_variant_get(pid, "$", "array<variant>")
+    pid_texts = F.try_variant_get(pid, "$", "array<string>")
     return [
-        J.scalar_text(top["anonymousId"]).alias("anonymous_id"),
-        J.scalar_text(top["userId"]).alias("user_id"),
-        J.scalar_text(top["receivedAt"]).alias("received_at_text"),
-        J.scalar_text(top["event"]).alias("event"),
-        J.scalar_text(props["section"]).alias("section"),
-        F.when(pid_items.isNull(), J.scalar_text(pid)).alias("product_id"),
-        J.text_list(pid_items).alias("product_list"),
-        J.scalar_text(props["product_type"]).alias("product_type"),
-        J.scalar_text(top["messageId"]).alias("message_id"),
+        _text(top, "anonymousId", root, f"{_OBJ}.anonymousId").alias("anonymous_id"),
+        _text(top, "userId", root, f"{_OBJ}.userId").alias("user_id"),
+        _text(top, "receivedAt", root, f"{_OBJ}.receivedAt").alias("received_at_text"),
+        _text(top, "event", root, f"{_OBJ}.event").alias("event"),
+        _text(props, "section", props_value, "$.section").alias("section"),
+        F.when(pid_texts.isNull(), J.scalar_text(pid)).alias("product_id"),
+        J.guarded_text_list(pid_texts, pid).alias("product_list"),
+        _text(props, "product_type", props_value, "$.product_type").alias("product_type"),
+        _text(top, "messageId", root, f"{_OBJ}.messageId").alias("message_id"),
     ]
 
 
