@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.plans.common import parsed_track, spread_lines
-from shoptrail.sources import parse, tables
+from shoptrail.sources import outputs, parse, tables
 
 
 def ingest_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -20,7 +20,7 @@ def event_log_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_ingest(spark: SparkSession, lines: DataFrame, events_path: str, quarantine_path: str) -> dict[str, int]:
-    """Parse ``lines`` once and write the typed events and the quarantine, replacing earlier output."""
+    """Parse ``lines`` once and write the typed events and the quarantine as new versions."""
     classified = parse.classified_events(spread_lines(spark, lines)).persist()
     try:
         events = parse.typed_events(parse.accepted_of(classified))
@@ -29,7 +29,8 @@ def write_ingest(spark: SparkSession, lines: DataFrame, events_path: str, quaran
         tables.write_table(rejected, quarantine_path)
     finally:
         classified.unpersist()
-    return {"events": spark.read.parquet(events_path).count(), "rejected": spark.read.parquet(quarantine_path).count()}
+    return {"events": outputs.read_current(spark, events_path).count(),
+            "rejected": outputs.read_current(spark, quarantine_path).count()}
 
 
 def received_at_validation(spark: SparkSession, tables_dir: str) -> DataFrame:

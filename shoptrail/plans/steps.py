@@ -21,7 +21,7 @@ from shoptrail.plans.common import parsed_track, spread_lines, track_events
 from shoptrail.plans.path_reports import section_path_frequency, view_anchored_counts_of
 from shoptrail.operators import ranking
 from shoptrail.session import scratch_path
-from shoptrail.sources import parse, tables
+from shoptrail.sources import outputs, parse, tables
 
 
 def read_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,4 +101,4 @@ def write_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_path(spark, "section-report")
     counts = section_path_frequency(spark, tables_dir)
     tables.write_lines(counts.select(render.path_line(F.col("steps"), F.col("frequency")).alias("line")), out)
-    return spark.read.text(out).withColumnRenamed("value", "line")
+    return outputs.read_current(spark, out, fmt="text").withColumnRenamed("value", "line")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import schema
+from shoptrail.sources import outputs
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -63,26 +64,18 @@ def read_text_log(spark: SparkSession, path: str, ingested_at=None) -> DataFrame
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as Parquet at ``path``, replacing earlier output.
+    """Write ``df`` as a new committed Parquet version under ``path``; returns the version folder.
 
-    With ``partition_by``, only the partitions present in ``df`` are replaced
-    (dynamic partition overwrite).
+    The new version replaces the earlier one for readers
+    (:func:`shoptrail.sources.outputs.read_current`); nothing is deleted.
     """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
+    return outputs.write_version(df, path, partition_by=partition_by)
 
 
 def write_lines(df: DataFrame, path: str, column: str = "line", single_file: bool = False) -> str:
-    """Write one text line per row, replacing earlier output.
+    """Write one text line per row as a new committed version under ``path``.
 
     ``single_file`` keeps the DataFrame's order in one file; use it only for
     reports that must be one ordered file.
     """
-    out = df.select(F.col(column))
-    if single_file:
-        out = out.coalesce(1)
-    out.write.mode("overwrite").text(path)
-    return path
+    return outputs.write_version(df.select(F.col(column)), path, fmt="text", single_file=single_file)

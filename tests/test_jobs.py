@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.plans import jobs
 from shoptrail.plans import path_reports as R
-from shoptrail.sources import parse, tables
+from shoptrail.sources import outputs, parse, tables
 
 
 def test_daily_reports_write_and_rerun_the_same(spark, data_dir):
@@ -13,16 +13,20 @@ def test_daily_reports_write_and_rerun_the_same(spark, data_dir):
     out = tempfile.mkdtemp(prefix="daily-")
     lines = tables.track_lines(spark, d)
     first = sorted(jobs.run_daily_reports(spark, lines, out).collect())
-    files = {r: sorted(spark.read.text(f"{out}/{r}").collect()) for r in jobs.REPORTS}
+    def written():
+        return {r: sorted(outputs.read_current(spark, f"{out}/{r}", fmt="text").collect()) for r in jobs.REPORTS}
+
+    files = written()
     second = sorted(jobs.run_daily_reports(spark, lines, out).collect())
     assert first == second
-    assert {r: sorted(spark.read.text(f"{out}/{r}").collect()) for r in jobs.REPORTS} == files
+    assert written() == files
     section = {r.report: r for r in first}["section_paths"]
     assert section.rows == R.section_path_frequency(spark, d).count()
-    ranked = [r.value for r in spark.read.text(f"{out}/view_anchored_paths").collect()]
+    ranked = [r.value for r in outputs.read_current(spark, f"{out}/view_anchored_paths", fmt="text").collect()]
     expected = [r.line for r in R.view_anchored_path_report(spark, d).orderBy("rank").collect()]
     assert ranked == expected
-    assert len([f for f in os.listdir(f"{out}/view_anchored_paths") if f.endswith(".txt")]) == 1
+    current = outputs.current_path(spark, f"{out}/view_anchored_paths").replace("file:", "")
+    assert len([f for f in os.listdir(current) if f.endswith(".txt")]) == 1
 
 
 def test_incremental_ingest_redoes_a_partial_batch(spark, data_dir):
@@ -31,7 +35,7 @@ def test_incremental_ingest_redoes_a_partial_batch(spark, data_dir):
     live = tables.track_lines(spark, d)
     # A run that stopped after writing events but before the ledger: rows without a ledger entry.
     partial = parse.typed_events(parse.parse_lines(live.limit(50))).withColumn("batch", F.lit("stale"))
-    tables.write_table(partial, f"{state}/events", partition_by=["batch"])
+    outputs.write_version(partial, f"{state}/events", keys=["stale"])
     jobs.ingest_arrivals(spark, live, state)
     jobs.ingest_arrivals(spark, live, state)
     jobs.ingest_arrivals(spark, tables.replay_lines(spark, d), state)
@@ -64,3 +68,24 @@ def test_text_log_round_trip(spark, tmp_path):
     got = [(r.line_no, r.line) for r in df.orderBy("line_no").collect()]
     assert got == list(enumerate(lines, 1))
     assert [r.line_class for r in parse.classify_lines(df).orderBy("line_no").collect()] == ["accepted", "blank", "rejected", "accepted"]
+
+
+def test_versioned_outputs_replace_without_deleting(spark):
+    base = tempfile.mkdtemp(prefix="versions-") + "/table"
+    first = outputs.write_version(spark.createDataFrame([(1,)], "x int"), base)
+    second = outputs.write_version(spark.createDataFrame([(2,)], "x int"), base)
+    assert [r.x for r in outputs.read_current(spark, base).collect()] == [2]
+    assert os.path.isdir(first.replace("file:", "")) and os.path.isdir(second.replace("file:", ""))
+    keyed = tempfile.mkdtemp(prefix="keyed-") + "/t"
+    outputs.write_version(spark.createDataFrame([("a", 1), ("b", 1)], "k string, x int"), keyed, keys=["a", "b"])
+    outputs.write_version(spark.createDataFrame([("b", 2)], "k string, x int"), keyed, keys=["b"])
+    got = sorted((r.k, r.x) for r in outputs.read_keyed(spark, keyed, "k", spark.createDataFrame([], "k string, x int").schema).collect())
+    assert got == [("a", 1), ("b", 2)]
+
+
+def test_ingest_writes_both_outputs_once(spark, data_dir):
+    from shoptrail.plans import ingest
+
+    out = tempfile.mkdtemp(prefix="ingest-out-")
+    counts = ingest.write_ingest(spark, tables.track_lines(spark, f"{data_dir}/sf0.001"), f"{out}/events", f"{out}/quarantine")
+    assert counts["events"] == parse.parse_lines(tables.track_lines(spark, f"{data_dir}/sf0.001")).count()
