@@ -18,3 +18,19 @@ def parse_received_at(text: Column) -> Column:
 def time_bucket(ts: Column, seconds: int) -> Column:
     """Whole number of ``seconds``-long intervals since the epoch; monotone in ``ts``."""
     return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("long")
+
+
+_DAY_MICROS = 86_400 * 1_000_000
+_HOUR_MICROS = 3_600 * 1_000_000
+
+
+def utc_day(ts) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(_DAY_MICROS)).cast("int"))
+
+
+def utc_hour(ts) -> Column:
+    """A timestamp truncated to its UTC hour, whatever the session time zone."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_micros(F.floor(F.unix_micros(col) / F.lit(_HOUR_MICROS)) * F.lit(_HOUR_MICROS))

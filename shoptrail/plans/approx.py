@@ -10,6 +10,7 @@ from shoptrail.operators import engagement as E
 from shoptrail.operators import paths as P
 from shoptrail.operators import sketches as S
 from shoptrail.plans.common import track_events
+from shoptrail.functions.times import utc_day
 
 # Heavy hitters: report keys holding at least this share of all occurrences.
 # Misra–Gries with 4,000 counters underestimates by at most N / 4,001, so
@@ -21,7 +22,7 @@ HEAVY_COUNTERS = 4000
 def approx_distinct_visitors_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct visitors per UTC day, from a mergeable HLL sketch per day."""
     events = track_events(spark, tables_dir).where(F.col("received_at").isNotNull() & F.col("anonymous_id").isNotNull())
-    per_day = events.groupBy(F.to_date("received_at").alias("day")).agg(S.distinct_sketch(F.col("anonymous_id")).alias("sketch"))
+    per_day = events.groupBy(utc_day("received_at").alias("day")).agg(S.distinct_sketch(F.col("anonymous_id")).alias("sketch"))
     return per_day.select("day", S.sketch_estimate(F.col("sketch")).alias("visitors"))
 
 

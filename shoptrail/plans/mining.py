@@ -20,6 +20,7 @@ from shoptrail.plans.common import track_events
 from shoptrail.plans.path_reports import product_transition_probabilities
 from shoptrail.session import checkpoint_dir, materialize
 from shoptrail.sources import tables
+from shoptrail.functions.times import utc_day
 
 
 # ---- sequential patterns ---------------------------------------------------
@@ -192,7 +193,7 @@ def visitor_features(events: DataFrame) -> DataFrame:
         F.count_if(F.col("event") == schema.PRODUCT_ORDERED).alias("orders"),
         F.count_if(F.col("event") == schema.PLP_SCROLLED).alias("scrolls"),
         F.count_distinct("product_id").alias("products"),
-        F.count_distinct(F.to_date("received_at")).alias("days"),
+        F.count_distinct(utc_day("received_at")).alias("days"),
     ).drop(*timeline.VISITOR)
 
 

@@ -12,6 +12,7 @@ from shoptrail.operators import ranking, timeline
 from shoptrail.plans.common import parsed_all, track_events
 from shoptrail.plans import dedupe as D
 from shoptrail.session import materialize
+from shoptrail.functions.times import utc_day
 
 
 # ---- section paths ---------------------------------------------------------
@@ -87,7 +88,7 @@ def path_frequency_per_section(spark: SparkSession, tables_dir: str) -> DataFram
 def path_frequency_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Section path counts per UTC day of the path's first step."""
     paths = P.section_paths(track_events(spark, tables_dir))
-    return paths.groupBy(F.to_date("first_at").alias("day"), "steps").agg(F.count(F.lit(1)).alias("frequency"))
+    return paths.groupBy(utc_day("first_at").alias("day"), "steps").agg(F.count(F.lit(1)).alias("frequency"))
 
 
 def path_length_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
