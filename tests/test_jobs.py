@@ -89,3 +89,13 @@ def test_ingest_writes_both_outputs_once(spark, data_dir):
     out = tempfile.mkdtemp(prefix="ingest-out-")
     counts = ingest.write_ingest(spark, tables.track_lines(spark, f"{data_dir}/sf0.001"), f"{out}/events", f"{out}/quarantine")
     assert counts["events"] == parse.parse_lines(tables.track_lines(spark, f"{data_dir}/sf0.001")).count()
+
+
+def test_command_line_lists_and_runs(spark, data_dir, capsys):
+    from shoptrail.__main__ import main
+    from shoptrail.plans import registry
+
+    names = registry.queries()
+    assert {"section_path_frequency", "view_anchored_path_frequency", "user_product_engagement"} <= set(names)
+    assert main(["run", "event_name_profile", "--tables", f"{data_dir}/sf0.001", "--show", "3"]) == 0
+    assert "known" in capsys.readouterr().out
