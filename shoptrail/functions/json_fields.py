@@ -99,15 +99,6 @@ def field(root: Column, path: str) -> Column:
     return F.try_variant_get(root, path, "variant")
 
 
-def text_field(root: Column, path: str) -> Column:
-    return _guarded(F.try_variant_get(root, path, "string"), field(root, path))
-
-
-def list_field(root: Column, path: str) -> Column:
-    """The elements of an array field, or null when the field is not an array."""
-    return F.try_variant_get(root, path, "array<variant>")
-
-
 def guarded_text_list(texts: Column, value: Column) -> Column:
     """Elements of an array already cast to ``array<string>``, each read with the scalar rule.
 
@@ -117,8 +108,3 @@ def guarded_text_list(texts: Column, value: Column) -> Column:
     return F.transform(
         texts, lambda x, i: guarded_text(x, lambda: F.try_variant_get(value, "$", "array<variant>")[i])
     )
-
-
-def text_list(items: Column) -> Column:
-    """An array of VARIANT elements read element by element with the scalar rule."""
-    return F.transform(items, scalar_text)
