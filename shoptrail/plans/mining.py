@@ -120,13 +120,21 @@ def implicit_feedback_recommendations(spark: SparkSession, tables_dir: str, k: i
     als = ALS(userCol="user_ix", itemCol="item_ix", ratingCol="strength", implicitPrefs=True, rank=16, maxIter=10,
               regParam=0.05, alpha=10.0, coldStartStrategy="drop", seed=7)
     model = als.fit(indexed)
-    # Enough candidates per user to leave k unseen ones: k plus the most items any user has seen.
-    most_seen = indexed.groupBy("user_ix").count().agg(F.max("count")).first()[0] or 0
-    n_items = indexed.select("item_ix").distinct().count()
-    recs = model.recommendForAllUsers(int(min(n_items, k + most_seen)))
-    flat = recs.select("user_ix", F.posexplode("recommendations").alias("pos", "r")).select(
-        "user_ix", "pos", F.col("r.item_ix").alias("item_ix"), F.col("r.rating").alias("score")
-    )
+    # Each user needs k plus the number of items it has seen to be sure of k
+    # unseen ones.  Users are grouped into tiers by that number rounded up to
+    # a power of two, and each tier asks for k + 2^tier candidates, so a user
+    # gets at most k + 2 x seen candidates and one heavy user does not
+    # inflate the lists of all others.  Tiers number at most log2(items).
+    seen = indexed.groupBy("user_ix").agg(F.count(F.lit(1)).alias("seen"))
+    tiered = materialize(seen.withColumn("tier", F.ceil(F.log2(F.col("seen") + 1)).cast("int")))
+    flat = None
+    for row in tiered.select("tier").distinct().orderBy("tier").collect():
+        users = tiered.where(F.col("tier") == row.tier).select("user_ix")
+        recs = model.recommendForUserSubset(users, k + 2 ** row.tier)
+        part = recs.select("user_ix", F.posexplode("recommendations").alias("pos", "r")).select(
+            "user_ix", "pos", F.col("r.item_ix").alias("item_ix"), F.col("r.rating").alias("score")
+        )
+        flat = part if flat is None else flat.unionByName(part)
     unseen = flat.join(indexed.select("user_ix", "item_ix"), ["user_ix", "item_ix"], "left_anti")
     ranked = unseen.withColumn("rank", F.row_number().over(Window.partitionBy("user_ix").orderBy("pos")).cast("long")).where(
         F.col("rank") <= k

@@ -100,7 +100,15 @@ def test_recommendations_are_unseen(spark, data_dir):
     stored = spark.read.parquet(f"{d}/engagement_totals.parquet").select("user_id", "product_id")
     seen = week.unionByName(stored)
     assert recs.join(seen, ["user_id", "product_id"], "left_semi").count() == 0
-    assert recs.groupBy("user_id").agg(F.max("rank").alias("m")).where("m > 10").count() == 0
+    # Every user with ratings gets min(10, unseen items) products, ranked 1..n.
+    stored_all = spark.read.parquet(f"{d}/engagement_totals.parquet")
+    rated = E.add_counters(stored_all, E.user_product_engagement(track_events(spark, d))).where(
+        "product_id <> '' and (impression_count + product_view_count + added_to_cart_count + product_order_count) > 0"
+    ).select("user_id", "product_id")
+    n_items = rated.select("product_id").distinct().count()
+    per_user = {r.user_id: r.n for r in rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    got = {r.user_id: (r.n, r.m) for r in recs.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.max("rank").alias("m")).collect()}
+    assert got == {u: (min(10, n_items - n), min(10, n_items - n)) for u, n in per_user.items() if n_items > n}
 
 
 def test_embeddings_and_segments_cover_inputs(spark, data_dir):
