@@ -283,3 +283,35 @@ def heavy_visitors(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFra
     return top.select("anonymous_id", "rank", "events", (F.col("events") / F.lit(float(total))).cast("double").alias("share"))
 
 
+
+
+def session_path_frequency(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Section path counts where a gap of more than ``gap_minutes`` also ends a path.
+
+    Same events and order as section paths; a path is cut at every non-view
+    event (a cart add still joins the path it closes) and before any event
+    that comes more than ``gap_minutes`` after the visitor's previous one.
+    """
+    events = P.with_section(P.timed(track_events(spark, tables_dir)))
+    keyed = timeline.with_visitor_key(events).withColumn("_kind", P.event_kind(F.col("event")))
+    with_prev = timeline.last_before(keyed, F.col("received_at"), "_prev_at")
+    gap = F.col("_prev_at").isNotNull() & (
+        F.unix_micros("received_at") - F.unix_micros("_prev_at") > F.lit(gap_minutes * 60 * 1_000_000)
+    )
+    # Boundaries are (event position, tag): tag 0 opens a path at the event,
+    # tag 1 opens one after it, so at the same event "after" sorts later.
+    marked = with_prev.withColumn("_session_start", F.when(gap, F.struct(timeline.order_key().alias("at"), F.lit(0).alias("tag"))))
+    breaker = F.when(F.col("_kind") != F.lit(P.VIEW), F.struct(timeline.order_key().alias("at"), F.lit(1).alias("tag")))
+    segmented = timeline.last_before(marked, breaker, "_after_breaker")
+    # A session start opens a new path that includes the starting event itself.
+    started = timeline.last_before(segmented, F.col("_session_start"), "_prev_start")
+    latest_start = F.coalesce(F.col("_session_start"), F.col("_prev_start"))
+    segment = F.greatest(F.col("_after_breaker"), latest_start)
+    steps = started.where(F.col("_kind") != F.lit(P.OTHER)).withColumn("_segment", segment)
+    item = F.struct(*[F.col(c) for c in timeline.LOG_ORDER], "product_id", "product_type",
+                    (F.col("_kind") == F.lit(P.CART)).alias("in_cart"))
+    paths = steps.groupBy(*timeline.VISITOR, "_segment").agg(F.sort_array(F.collect_list(item)).alias("_items"))
+    shaped = paths.select(
+        F.transform("_items", lambda x: F.struct(x["product_id"], x["product_type"], x["in_cart"])).cast(schema.STEPS_TYPE).alias("steps")
+    )
+    return P.count_paths(shaped)

@@ -182,3 +182,33 @@ def test_heavy_hitter_products_and_user_estimates(spark, log):
     got = {r.product_id: r.users for r in approx.approx_distinct_users_per_product(spark, log["dir"]).collect()}
     assert got.keys() == users.keys()
     assert all(abs(got[p] - len(u)) <= (2 if len(u) < 40 else math.floor(0.05 * len(u))) for p, u in users.items())
+
+
+def test_session_paths_cut_at_gaps(spark, log):
+    expected = collections.Counter()
+    by_visitor = collections.defaultdict(list)
+    for e in log["events"]:
+        if e["section"] is not None and e["received_at"] is not None:
+            by_visitor[e["anonymous_id"]].append(e)
+    for evs in by_visitor.values():
+        evs.sort(key=lambda e: (e["received_at"], e["file_name"], e["line_no"]))
+        cur, prev = [], None
+        for e in evs:
+            if prev is not None and (e["received_at"] - prev["received_at"]).total_seconds() > 1800 and cur:
+                expected[tuple(cur)] += 1
+                cur = []
+            prev = e
+            if e["event"] == brute.VIEW:
+                cur.append((e["product_id"], e["product_type"], False))
+            elif e["event"] == brute.CART:
+                cur.append((e["product_id"], e["product_type"], True))
+                expected[tuple(cur)] += 1
+                cur = []
+            else:
+                if cur:
+                    expected[tuple(cur)] += 1
+                cur = []
+        if cur:
+            expected[tuple(cur)] += 1
+    got = {steps_key(r.steps): r.frequency for r in R.session_path_frequency(spark, log["dir"]).collect()}
+    assert got == dict(expected)
