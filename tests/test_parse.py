@@ -17,6 +17,7 @@ def test_line_classes(spark):
 
 
 def test_field_rules(spark):
+    # Made-up log lines for the test, each exercising one field rule.
     text = "\n".join([
         '{"anonymousId":7,"userId":null,"event":"Product Viewed","receivedAt":"2024-03-06T13:05:09.5Z",'
         '"properties":{"section":["s"],"product_id":["p1",7,null,"","p1"],"product_type":" Shoe"}}',
