@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -45,6 +47,9 @@ def frequent_view_sequences(spark: SparkSession, tables_dir: str, min_support: f
 
 # ---- graph ranking ---------------------------------------------------------
 
+_ROWS_PER_PARTITION = 1_000_000
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_iterations: int = 300,
              steps_per_checkpoint: int = 10) -> DataFrame:
     """PageRank over weighted edges ``(src, dst, weight)`` whose weights per source sum to 1.
@@ -61,10 +66,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
+    # One partition per million rows: a small graph runs each step as one task,
+    # a large one keeps its parallelism.
     edges = edges.select("src", "dst", "weight").checkpoint(eager=True)
+    edges = edges.repartition(max(1, math.ceil(edges.count() / _ROWS_PER_PARTITION)), "src").checkpoint(eager=True)
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
     nodes = nodes.checkpoint(eager=True)
     m = nodes.count()
+    nodes = nodes.repartition(max(1, math.ceil(m / _ROWS_PER_PARTITION)), "node").checkpoint(eager=True)
     if m == 0:
         return nodes.select(F.col("node").alias("product_id"), F.lit(None).cast("double").alias("rank"))
     teleport = (1.0 - damping) / m
