@@ -308,6 +308,91 @@ SELECT CAST(len(steps) AS BIGINT) AS length, steps[-1].in_cart AS ends_in_cart,
        count(DISTINCT anonymous_id) + max(CASE WHEN anonymous_id IS NULL THEN 1 ELSE 0 END) AS visitors
 FROM paths GROUP BY ALL"""
 
+_STEP_TEXT = ("'[' || coalesce(s.product_id, 'None') || ', ' || coalesce(s.product_type, 'None')"
+              " || CASE WHEN s.in_cart THEN ', Cart]' ELSE ']' END")
+
+SECTION_PATH_REPORT_SQL = f"""WITH {TRACK_EVENTS}, {_SECTION_PATHS}
+SELECT array_to_string(list_transform(steps, lambda s: {_STEP_TEXT}), ' -> ') || ' : ' || CAST(count(*) AS VARCHAR) AS line
+FROM paths GROUP BY steps"""
+
+SECTION_PATH_RECORDS_SQL = f"""WITH {TRACK_EVENTS}, {_SECTION_PATHS}
+SELECT 'ProductSeqFrequency(List(' || array_to_string(list_transform(steps, lambda s: {_STEP_TEXT}), ', ')
+       || '),' || CAST(count(*) AS VARCHAR) || ')' AS line
+FROM paths GROUP BY steps"""
+
+USER_PRODUCT_ENGAGEMENT_REPORT_SQL = f"""WITH {TRACK_EVENTS}, {_ATTRIBUTED}
+SELECT 'UserProductCount(' || user_id || ',' || product_id || ',ImpressionCount: ' || impression_count
+       || ' ProductViewCount: ' || product_view_count || ' ATCCount: ' || added_to_cart_count
+       || ' ProductOrderCount: ' || product_order_count || ')' AS line
+FROM counts"""
+
+_TRANSITIONS = """
+transitions AS (
+  SELECT steps[i].product_id AS from_product_id, steps[i + 1].product_id AS to_product_id, steps[i + 1].in_cart AS to_in_cart
+  FROM paths, range(1, len(steps)) AS t(i)
+),
+pairs AS (
+  SELECT from_product_id, to_product_id, count(*) AS transitions FROM transitions
+  WHERE from_product_id IS NOT NULL AND to_product_id IS NOT NULL GROUP BY ALL
+),
+probabilities AS (
+  SELECT *, transitions / sum(transitions) OVER (PARTITION BY from_product_id) AS probability FROM pairs
+)"""
+
+PRODUCT_VIEW_TRANSITIONS_SQL = f"""WITH {TRACK_EVENTS}, {_SECTION_PATHS}, {_TRANSITIONS}
+SELECT from_product_id, to_product_id, to_in_cart, count(*) AS transitions FROM transitions GROUP BY ALL"""
+
+PRODUCT_TRANSITION_PROBABILITIES_SQL = f"""WITH {TRACK_EVENTS}, {_SECTION_PATHS}, {_TRANSITIONS}
+SELECT from_product_id, to_product_id, transitions, probability FROM probabilities"""
+
+NEXT_PRODUCT_TOP3_SQL = f"""WITH {TRACK_EVENTS}, {_SECTION_PATHS}, {_TRANSITIONS}
+SELECT from_product_id, rank, to_product_id, transitions, probability FROM (
+  SELECT *, row_number() OVER (PARTITION BY from_product_id ORDER BY transitions DESC, to_product_id) AS rank
+  FROM probabilities) WHERE rank <= 3"""
+
+PRODUCT_PATH_CONVERSION_SQL = f"""WITH {TRACK_EVENTS}, {_SECTION_PATHS},
+per_path AS (
+  SELECT p.anonymous_id, p.segment, s.product_id,
+         bool_or(NOT s.in_cart) AS viewed,
+         bool_or(p.steps[-1].in_cart AND p.steps[-1].product_id = s.product_id) AS carted
+  FROM paths p, (SELECT unnest(p.steps) AS s) u(s)
+  WHERE s.product_id IS NOT NULL
+  GROUP BY p.anonymous_id, p.segment, s.product_id
+)
+SELECT product_id, count(*) FILTER (WHERE viewed) AS viewed_paths, count(*) FILTER (WHERE carted) AS carted_paths,
+       count(*) FILTER (WHERE viewed AND carted) AS viewed_then_carted
+FROM per_path GROUP BY product_id"""
+
+VISITOR_PATH_SUMMARY_SQL = f"""WITH {TRACK_EVENTS}, {_SECTION_PATHS}
+SELECT anonymous_id, count(*) AS paths, count(*) FILTER (WHERE steps[-1].in_cart) AS cart_paths,
+       CAST(sum(len(steps)) AS BIGINT) AS step_count, CAST(max(len(steps)) AS BIGINT) AS longest,
+       min(first_at) AS first_at, max(last_at) AS last_at
+FROM paths GROUP BY anonymous_id"""
+
+HOURLY_COVERAGE_REPORT_SQL = f"""WITH {_events_cte("track_lines")},
+live AS (SELECT message_id, received_at FROM events),
+{_events_cte("replay_lines").replace("lines AS (", "replay_raw AS (", 1).replace("FROM lines", "FROM replay_raw").replace("classified AS (", "replay_classified AS (").replace("FROM classified", "FROM replay_classified").replace("parsed AS (", "replay_parsed AS (").replace("FROM parsed", "FROM replay_parsed").replace("events AS (", "replay_events AS (")},
+hours AS (
+  SELECT date_trunc('hour', received_at) AS hour_start, 1 AS live, 0 AS replayed, 0 AS replayed_known
+  FROM live WHERE received_at IS NOT NULL
+  UNION ALL
+  SELECT date_trunc('hour', r.received_at), 0, 1,
+         CASE WHEN r.message_id IN (SELECT message_id FROM live WHERE message_id IS NOT NULL) THEN 1 ELSE 0 END
+  FROM replay_events r WHERE r.received_at IS NOT NULL
+)
+SELECT hour_start, CAST(sum(live) AS BIGINT) AS live, CAST(sum(replayed) AS BIGINT) AS replayed,
+       CAST(sum(replayed_known) AS BIGINT) AS replayed_known
+FROM hours GROUP BY hour_start"""
+
+USER_PRODUCT_ENGAGEMENT_DEDUPED_SQL = f"""WITH {ALL_EVENTS},
+deduped AS (
+  SELECT * EXCLUDE (n) FROM (
+    SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY ingested_at, file_name, line_no) AS n
+    FROM events WHERE message_id IS NOT NULL) WHERE n = 1
+  UNION ALL SELECT * FROM events WHERE message_id IS NULL
+), {_ATTRIBUTED.replace("FROM events e,", "FROM deduped e,")}
+SELECT * FROM counts"""
+
 # Queries whose result these statements fix, by query name.
 BY_QUERY = {
     "ingest_event_log": INGEST_EVENT_LOG_SQL,
@@ -339,4 +424,14 @@ BY_QUERY = {
     "dedupe_event_log": DEDUPE_EVENT_LOG_SQL,
     "co_viewed_product_pairs": CO_VIEWED_PRODUCT_PAIRS_SQL,
     "path_length_distribution": PATH_LENGTH_DISTRIBUTION_SQL,
+    "section_path_report": SECTION_PATH_REPORT_SQL,
+    "section_path_records": SECTION_PATH_RECORDS_SQL,
+    "user_product_engagement_report": USER_PRODUCT_ENGAGEMENT_REPORT_SQL,
+    "product_view_transitions": PRODUCT_VIEW_TRANSITIONS_SQL,
+    "product_transition_probabilities": PRODUCT_TRANSITION_PROBABILITIES_SQL,
+    "next_product_top3": NEXT_PRODUCT_TOP3_SQL,
+    "product_path_conversion": PRODUCT_PATH_CONVERSION_SQL,
+    "visitor_path_summary": VISITOR_PATH_SUMMARY_SQL,
+    "hourly_coverage_report": HOURLY_COVERAGE_REPORT_SQL,
+    "user_product_engagement_deduped": USER_PRODUCT_ENGAGEMENT_DEDUPED_SQL,
 }
