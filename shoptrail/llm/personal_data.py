@@ -105,7 +105,8 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     found = materialize(found.withColumn("row", F.monotonically_increasing_id()))
     seeds = F.concat(*[F.col(kind) for kind in KINDS])
     spots = found.where(F.size("labelled") > 0).select("row", seeds.alias("seeds"), F.explode("labelled").alias("at")).select(
-        "row", "at.*", F.exists("seeds", lambda s: (s["start"] <= F.col("at.start")) & (F.col("at.start") < s["end"])).alias("seed"))
+        "row", "at.*", F.get(F.filter("seeds", lambda s: (s["start"] <= F.col("at.start")) & (F.col("at.start") < s["end"])), F.lit(0))["value"].alias("known"))
+    spots = spots.withColumn("seed", F.col("known").isNotNull()).withColumn("value", F.coalesce("known", "value"))
     spots = spots.where(F.length("value") >= LEAST_LENGTH)
     edges = materialize(spots.groupBy("label", "value").agg(F.max("seed").alias("seed")))
     new = spots.where(~F.col("seed")).join(_trusted(edges), "label")
