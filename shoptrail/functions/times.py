@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # The accepted layout of receivedAt: date, 'T', time, a dot, 1 to 6 fraction
 # digits (a true fraction: .5 is 500 ms) and a literal 'Z' for UTC.
-RECEIVED_AT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{1,6}Z$"
+RECEIVED_AT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{1,6}Z\z"
 
 
 def parse_received_at(text: Column) -> Column:

@@ -74,13 +74,13 @@ def user_product_engagement(events: DataFrame) -> DataFrame:
 
 
 def add_counters(stored: DataFrame, new: DataFrame, keys: tuple[str, ...] = ("user_id", "product_id")) -> DataFrame:
-    """Full outer merge of two counter tables; a missing side counts 0."""
+    """Full outer merge of two counter tables; a missing side counts 0 and null keys are equal."""
     s = stored.select(*keys, *[F.col(c).alias(f"_s_{c}") for c in schema.COUNTER_COLUMNS], *(
         [F.col("updated_at").alias("_s_updated_at")] if "updated_at" in stored.columns else []))
-    n = new.select(*keys, *[F.col(c).alias(f"_n_{c}") for c in schema.COUNTER_COLUMNS]).withColumn("_new", F.lit(True))
-    merged = s.join(n, list(keys), "full_outer")
+    n = new.select(*[F.col(k).alias(f"_n_{k}") for k in keys], *[F.col(c).alias(f"_n_{c}") for c in schema.COUNTER_COLUMNS]).withColumn("_new", F.lit(True))
+    merged = s.withColumn("_stored", F.lit(True)).join(n, [F.col(k).eqNullSafe(F.col(f"_n_{k}")) for k in keys], "full_outer")
     return merged.select(
-        *keys,
+        *[F.when(F.col("_stored"), F.col(k)).otherwise(F.col(f"_n_{k}")).alias(k) for k in keys],
         *[(F.coalesce(F.col(f"_s_{c}"), F.lit(0)) + F.coalesce(F.col(f"_n_{c}"), F.lit(0))).cast("long").alias(c)
           for c in schema.COUNTER_COLUMNS],
         *([F.col("_s_updated_at")] if "updated_at" in stored.columns else []),

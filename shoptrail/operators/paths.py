@@ -53,8 +53,7 @@ def with_section(events: DataFrame) -> DataFrame:
 
 
 def visitor_paths(events: DataFrame, split_seconds: int = timeline.SPLIT_SECONDS,
-                  extra_keys: tuple[str, ...] = (), with_first_line: bool = False,
-                  max_group_rows: int = timeline.MAX_GROUP_ROWS) -> DataFrame:
+                  extra_keys: tuple[str, ...] = (), with_first_line: bool = False) -> DataFrame:
     """One row per path occurrence.
 
     Input: events with ``anonymous_id, received_at, file_name, line_no,
@@ -71,7 +70,7 @@ def visitor_paths(events: DataFrame, split_seconds: int = timeline.SPLIT_SECONDS
     keyed = timeline.with_visitor_key(events.select(*cols)).withColumn("_kind", event_kind(F.col("event")))
     breaker = F.when(F.col("_kind") != F.lit(VIEW), timeline.order_key())
     segmented = timeline.last_before(keyed, breaker, "_segment", part=part, split_seconds=split_seconds,
-                                     max_group_rows=max_group_rows)
+                                     smallest=("visitor_first", F.struct("file_name", "line_no")) if with_first_line else None)
     step_rows = segmented.where(F.col("_kind") != F.lit(OTHER))
     item = F.struct(
         *[F.col(c) for c in LOG_ORDER],
@@ -82,12 +81,10 @@ def visitor_paths(events: DataFrame, split_seconds: int = timeline.SPLIT_SECONDS
     grouped = step_rows.groupBy(*part, "_segment").agg(
         F.first("anonymous_id").alias("anonymous_id"),
         F.sort_array(F.collect_list(item)).alias("_items"),
+        *([F.first("visitor_first").alias("visitor_first")] if with_first_line else []),
     )
     first = F.col("_items")[0]
     last = F.element_at(F.col("_items"), -1)
-    if with_first_line:
-        first_line = segmented.groupBy(*part).agg(F.min(F.struct("file_name", "line_no")).alias("visitor_first"))
-        grouped = grouped.join(first_line, list(part))
     return grouped.select(
         *(["visitor_first"] if with_first_line else []),
         *part,
@@ -105,24 +102,20 @@ def view_anchored(paths: DataFrame) -> DataFrame:
     return paths.where(~F.col("steps")[0]["in_cart"])
 
 
-def section_paths(events: DataFrame, split_seconds: int = timeline.SPLIT_SECONDS,
-                  max_group_rows: int = timeline.MAX_GROUP_ROWS) -> DataFrame:
-    return visitor_paths(with_section(timed(events)), split_seconds, max_group_rows=max_group_rows)
+def section_paths(events: DataFrame, split_seconds: int = timeline.SPLIT_SECONDS) -> DataFrame:
+    return visitor_paths(with_section(timed(events)), split_seconds)
 
 
-def view_anchored_paths(events: DataFrame, split_seconds: int = timeline.SPLIT_SECONDS,
-                        max_group_rows: int = timeline.MAX_GROUP_ROWS) -> DataFrame:
-    return view_anchored(visitor_paths(timed(events), split_seconds, max_group_rows=max_group_rows))
+def view_anchored_paths(events: DataFrame, split_seconds: int = timeline.SPLIT_SECONDS) -> DataFrame:
+    return view_anchored(visitor_paths(timed(events), split_seconds))
 
 
-def numbered_paths(paths: DataFrame, split_seconds: int = timeline.SPLIT_SECONDS,
-                   max_group_rows: int = timeline.MAX_GROUP_ROWS) -> DataFrame:
+def numbered_paths(paths: DataFrame, split_seconds: int = timeline.SPLIT_SECONDS) -> DataFrame:
     """Add ``path_no``: each visitor's paths numbered 1, 2, ... in time order."""
     flat = paths.withColumn("_fa", F.col("first_key.received_at")).withColumn("_ff", F.col("first_key.file_name")).withColumn(
         "_fl", F.col("first_key.line_no")
     )
-    out = timeline.count_before(flat, F.lit(True), "_before", order=("_fa", "_ff", "_fl"), split_seconds=split_seconds,
-                                max_group_rows=max_group_rows)
+    out = timeline.count_before(flat, F.lit(True), "_before", order=("_fa", "_ff", "_fl"), split_seconds=split_seconds)
     return out.withColumn("path_no", F.col("_before") + 1).drop("_before", "_fa", "_ff", "_fl")
 
 

@@ -16,8 +16,11 @@ HLL_LG_K = 14
 
 
 def distinct_sketch(col: Column) -> Column:
-    """A mergeable HLL sketch of the distinct values of ``col`` (binary)."""
-    return F.hll_sketch_agg(col, HLL_LG_K)
+    """A mergeable HLL sketch of the distinct values of ``col`` (binary).
+
+    The sketch passes over empty texts, so every value gets a prefix.
+    """
+    return F.hll_sketch_agg(F.concat(F.lit("="), col.cast("string")), HLL_LG_K)
 
 
 def sketch_estimate(sketch: Column) -> Column:

@@ -1,12 +1,10 @@
 """Ordered per-visitor scans that stay parallel when one visitor is huge.
 
 A visitor's timeline is walked in ``(received_at, file_name, line_no)`` order.
-The scan input is first written to the checkpoint folder (so the work
-before it, typically parsing the log, runs once) and the row count of its
-largest group is read.  Up to ``MAX_GROUP_ROWS`` rows per group, one window
-per visitor does the scan.  Beyond that, a plain ``Window.partitionBy``
-would put a crawler holding a large share of the log into one task, so the
-scan runs in two levels:
+A plain ``Window.partitionBy`` would put a crawler holding a large share of
+the log into one task, so every scan runs in two levels.  Its input is first
+written to the checkpoint folder, so that the work before it, typically
+parsing the log, runs once; callers select the columns they need.  Then
 
 1. a window over ``(visitor, time bucket)`` computes the running value inside
    each bucket;
@@ -37,9 +35,6 @@ LOG_ORDER = ("received_at", "file_name", "line_no")
 VISITOR = ("_visitor_null", "_visitor")
 # Default width of a time bucket for the split scans, in seconds.
 SPLIT_SECONDS = 900
-# Largest group (rows of one visitor) a single task may scan in order; a
-# larger group switches the scan to two levels.
-MAX_GROUP_ROWS = 2_000_000
 
 
 def with_visitor_key(events: DataFrame, id_col: str = "anonymous_id") -> DataFrame:
@@ -53,12 +48,6 @@ def order_key(cols: Sequence[str] = LOG_ORDER) -> Column:
     return F.struct(*[F.col(c) for c in cols])
 
 
-def _needs_split(x: DataFrame, part: Sequence[str], max_group_rows: int) -> bool:
-    """Whether the largest partition group holds more than ``max_group_rows`` rows."""
-    largest = x.groupBy(*part).count().agg(F.max("count")).first()[0] or 0
-    return largest > max_group_rows
-
-
 def last_before(
     df: DataFrame,
     value: Column,
@@ -66,23 +55,24 @@ def last_before(
     part: Sequence[str] = VISITOR,
     order: Sequence[str] = LOG_ORDER,
     split_seconds: int = SPLIT_SECONDS,
-    max_group_rows: int = MAX_GROUP_ROWS,
+    smallest: tuple[str, Column] | None = None,
 ) -> DataFrame:
     """Add ``name``: the non-null ``value`` of the latest earlier row of the same partition.
 
     Null when no earlier row has a value.  ``order[0]`` must be a timestamp.
+    ``smallest`` names a column to add that holds the smallest value of an
+    expression in the whole partition; it travels with the bucket summaries.
     """
     x = materialize(df.withColumn("_scan_v", value))
-    if not _needs_split(x, part, max_group_rows):
-        w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return x.withColumn(name, F.last("_scan_v", ignorenulls=True).over(w)).drop("_scan_v")
     x = x.withColumn("_bucket", time_bucket(F.col(order[0]), split_seconds))
     w_local = Window.partitionBy(*part, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     x = x.withColumn("_scan_local", F.last("_scan_v", ignorenulls=True).over(w_local))
     valued = F.when(F.col("_scan_v").isNotNull(), order_key(order))
-    summary = x.groupBy(*part, "_bucket").agg(F.max_by("_scan_v", valued).alias("_scan_bucket_last"))
+    least = [F.min(smallest[1]).alias(smallest[0])] if smallest else []
+    summary = x.groupBy(*part, "_bucket").agg(F.max_by("_scan_v", valued).alias("_scan_bucket_last"), *least)
     w_carry = Window.partitionBy(*part).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(*part, "_bucket", F.last("_scan_bucket_last", ignorenulls=True).over(w_carry).alias("_scan_carry"))
+    carry = summary.select(*part, "_bucket", F.last("_scan_bucket_last", ignorenulls=True).over(w_carry).alias("_scan_carry"),
+                           *[F.min(smallest[0]).over(Window.partitionBy(*part)).alias(smallest[0]) for _ in least])
     out = x.join(carry, [*part, "_bucket"], "left")
     return out.withColumn(name, F.coalesce(F.col("_scan_local"), F.col("_scan_carry"))).drop(
         "_scan_v", "_scan_local", "_scan_carry", "_bucket"
@@ -96,13 +86,9 @@ def count_before(
     part: Sequence[str] = VISITOR,
     order: Sequence[str] = LOG_ORDER,
     split_seconds: int = SPLIT_SECONDS,
-    max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Add ``name``: how many earlier rows of the same partition satisfy ``condition``."""
     x = materialize(df.withColumn("_scan_v", F.when(condition, F.lit(1)).otherwise(F.lit(0))))
-    if not _needs_split(x, part, max_group_rows):
-        w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return x.withColumn(name, F.coalesce(F.sum("_scan_v").over(w), F.lit(0)).cast("long")).drop("_scan_v")
     x = x.withColumn("_bucket", time_bucket(F.col(order[0]), split_seconds))
     w_local = Window.partitionBy(*part, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     x = x.withColumn("_scan_local", F.coalesce(F.sum("_scan_v").over(w_local), F.lit(0)))

@@ -4,35 +4,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.sources import parse, tables
+from shoptrail.session import scratch_path
+from shoptrail.sources import outputs, parse, tables
 
+# Session setting: number of tasks to deal raw lines to before parsing.  Unset,
+# lines are parsed where they are read, which suits a log of many files.
+PARSE_TASKS = "shoptrail.parse.tasks"
 
-def _spread(spark: SparkSession, lines: DataFrame) -> DataFrame:
-    """Spread parsing over all cores when the scan yields fewer tasks than cores.
 
-    Parsing JSON is the costly step.  A large log arrives as many files and
-    row groups, so its scan is already parallel and this does nothing; a
-    single-row-group table would otherwise be parsed by one task.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
+def spread_lines(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """Deal lines to ``PARSE_TASKS`` tasks, for small logs that lie in one file."""
+    tasks = spark.conf.get(PARSE_TASKS, None)
+    return lines.repartition(int(tasks)) if tasks else lines
+
+
+def stored(result: DataFrame, name: str) -> DataFrame:
+    """Write a result as a committed table in the shared checkpoint folder and return it as read back."""
+    path = scratch_path(result.sparkSession, name)
+    outputs.write_version(result, path)
+    return outputs.read_current(result.sparkSession, path)
 
 
 def parsed_track(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted lines of the live log, typed, with the extra parse columns."""
-    return parse.parse_lines(_spread(spark, tables.track_lines(spark, tables_dir)))
+    return parse.parse_lines(spread_lines(spark, tables.track_lines(spark, tables_dir)))
 
 
 def parsed_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted lines of the live log and its redelivery together."""
-    return parse.parse_lines(_spread(spark, tables.all_lines(spark, tables_dir)))
+    return parse.parse_lines(spread_lines(spark, tables.all_lines(spark, tables_dir)))
 
 
 def track_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse.typed_events(parsed_track(spark, tables_dir))
-
-
-def spread_lines(spark: SparkSession, lines: DataFrame) -> DataFrame:
-    return _spread(spark, lines)

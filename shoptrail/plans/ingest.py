@@ -5,18 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.plans.common import parsed_track, spread_lines
+from shoptrail.plans.common import parsed_track, spread_lines, stored
+from shoptrail.session import scratch_path
 from shoptrail.sources import outputs, parse, tables
 
 
 def ingest_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One typed row per accepted line of the live log, keyed by its log position."""
-    return parse.typed_events(parsed_track(spark, tables_dir))
+    """Write the live log as an events table and a quarantine table; returns the events.
+
+    One typed row per accepted line, keyed by its log position.
+    """
+    base = scratch_path(spark, "ingest")
+    write_ingest(spark, tables.track_lines(spark, tables_dir), f"{base}/events", f"{base}/quarantine")
+    return outputs.read_current(spark, f"{base}/events")
 
 
 def event_log_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of the live log that are neither blank nor exactly one JSON object."""
-    return parse.quarantine(spread_lines(spark, tables.track_lines(spark, tables_dir)))
+    return stored(parse.quarantine(spread_lines(spark, tables.track_lines(spark, tables_dir))), "quarantine")
 
 
 def write_ingest(spark: SparkSession, lines: DataFrame, events_path: str, quarantine_path: str) -> dict[str, int]:

@@ -62,7 +62,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
     current vector and one aggregation by destination.  Steps are chained
     ``steps_per_checkpoint`` at a time, then the vector is checkpointed (which
     keeps the plan short) and the total change since the last checkpoint is
-    checked against ``tolerance``.
+    checked against ``tolerance``.  Running out of steps is an error.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
@@ -94,6 +94,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
         x = cur
         if delta < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {delta:g} after {done} steps; allow more steps or a larger tolerance")
     total = x.agg(F.sum("x")).first()[0]
     return x.select(F.col("node").alias("product_id"), (F.col("x") / F.lit(total)).alias("rank"))
 

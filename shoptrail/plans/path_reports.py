@@ -9,11 +9,14 @@ from shoptrail import schema
 from shoptrail.functions import render
 from shoptrail.operators import paths as P
 from shoptrail.operators import ranking, timeline
-from shoptrail.plans.common import parsed_all, track_events
+from shoptrail.plans.common import parsed_all, stored, track_events
 from shoptrail.plans import dedupe as D
 from shoptrail.session import materialize
 from shoptrail.functions.times import utc_day
 
+# What path reports read of an event.
+PATH_COLUMNS = ("anonymous_id", *timeline.LOG_ORDER, "event", "section", "product_id", "product_type")
+
 
 # ---- section paths ---------------------------------------------------------
 
@@ -25,7 +28,7 @@ def section_path_frequency_of(events: DataFrame) -> DataFrame:
 def section_path_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each browse path of views, optionally ending in a cart add,
     occurs among events tagged with a page section."""
-    return section_path_frequency_of(track_events(spark, tables_dir))
+    return stored(section_path_frequency_of(track_events(spark, tables_dir)), "section-paths")
 
 
 def section_path_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,7 +56,8 @@ def section_path_frequency_full_week(spark: SparkSession, tables_dir: str) -> Da
 
 def section_path_frequency_deduped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Section path counts after collector retries are reduced to one copy."""
-    return section_path_frequency_of(D.deduplicated_events(parsed_all(spark, tables_dir)))
+    parsed = parsed_all(spark, tables_dir).select(*PATH_COLUMNS, "ingested_at", "message_id")
+    return section_path_frequency_of(D.deduplicated_events(parsed))
 
 
 def heavy_visitor_ids(events: DataFrame, share: float) -> DataFrame:
@@ -69,7 +73,7 @@ def heavy_visitor_ids(events: DataFrame, share: float) -> DataFrame:
 
 def section_path_frequency_without_crawlers(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
     """Section path counts after removing every visitor with more than ``share`` of the log."""
-    events = materialize(track_events(spark, tables_dir))
+    events = materialize(track_events(spark, tables_dir).select(*PATH_COLUMNS))
     # At most 1/share visitors can hold more than share of the lines, so the
     # crawler list is bounded and safe to broadcast.
     crawlers = heavy_visitor_ids(events, share)
@@ -197,7 +201,7 @@ def view_anchored_path_frequency(spark: SparkSession, tables_dir: str) -> DataFr
     ranked in first-seen order."""
     counts = view_anchored_counts_of(track_events(spark, tables_dir))
     ranked = ranking.global_row_number(counts, [F.col("seen")], "rank")
-    return ranked.select("rank", "steps", "frequency")
+    return stored(ranked.select("rank", "steps", "frequency"), "view-anchored-paths")
 
 
 def view_anchored_path_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,7 +227,7 @@ def view_anchored_visitor_paths(spark: SparkSession, tables_dir: str) -> DataFra
 
 def path_report_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Section and view-anchored (cart-aware) counts side by side."""
-    events = materialize(track_events(spark, tables_dir))
+    events = materialize(track_events(spark, tables_dir).select(*PATH_COLUMNS))
     a = section_path_frequency_of(events).withColumnRenamed("frequency", "section_frequency")
     b = view_anchored_path_frequency_exact_of(events).withColumnRenamed("frequency", "view_anchored_frequency")
     both = a.join(b, "steps", "full_outer")
@@ -236,7 +240,7 @@ def path_report_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def visitor_event_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each visitor's timed events numbered 1, 2, ... in log order."""
-    events = P.timed(track_events(spark, tables_dir))
+    events = P.timed(track_events(spark, tables_dir)).select("anonymous_id", *timeline.LOG_ORDER, "event")
     numbered = timeline.visitor_positions(events)
     return numbered.select("file_name", "line_no", "anonymous_id", "position", "received_at", "event")
 

@@ -179,10 +179,11 @@ WHERE product_id NOT IN (SELECT id FROM refs WHERE id IS NOT NULL)"""
 ALL_EVENTS = _events_cte("(SELECT * FROM track_lines UNION ALL SELECT * FROM replay_lines)")
 
 LATE_ARRIVAL_REPORT_SQL = f"""WITH {ALL_EVENTS}
-SELECT file_name, count(*) AS lines, count(received_at) AS timed,
+SELECT l.file_name, count(e.file_name) AS lines, count(received_at) AS timed,
        count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(received_at) > 3600000000) AS late,
        CAST(max(floor((epoch_us(ingested_at) - epoch_us(received_at)) / 1000000)) AS BIGINT) AS max_delay_seconds
-FROM events GROUP BY file_name"""
+FROM (SELECT file_name FROM track_lines UNION SELECT file_name FROM replay_lines) l
+LEFT JOIN events e ON e.file_name = l.file_name GROUP BY l.file_name"""
 
 EVENT_LOG_QUALITY_REPORT_SQL = f"""WITH {TRACK_EVENTS}
 SELECT 'blank' AS "check", count(*) FILTER (WHERE line_class = 'blank') AS lines FROM classified

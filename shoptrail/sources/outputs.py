@@ -42,7 +42,8 @@ def write_version(df: DataFrame, base: str, fmt: str = "parquet", partition_by:
     """Write ``df`` as a new version under ``base`` and commit it; returns the version's folder.
 
     ``keys`` names what the version covers (default: one empty key).  With
-    ``single_file`` the rows are written in their order to one file.
+    ``single_file`` the rows are written in their order to one file; a caller
+    that needs an order sorts within the one partition.
     """
     version = _new_version()
     path = version_path(base, version)

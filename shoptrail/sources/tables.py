@@ -52,14 +52,14 @@ def read_text_log(spark: SparkSession, path: str, ingested_at=None) -> DataFrame
     lines = files.select(
         "file_name",
         "modified_at",
-        F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("pos", "line"),
+        F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n")).alias("pos", "line"),
     )
     stamp = F.col("modified_at") if ingested_at is None else F.lit(ingested_at).cast("timestamp")
     return lines.select(
         "file_name",
         (F.col("pos") + 1).cast("long").alias("line_no"),
         stamp.alias("ingested_at"),
-        F.regexp_replace("line", r"\r$", "").alias("line"),
+        F.regexp_replace("line", r"\r\z", "").alias("line"),
     )
 
 

@@ -40,7 +40,7 @@ def test_f1_view_anchored_exact(spark):
 def test_f1_view_anchored_merged_in_first_seen_order(spark):
     counts = R.view_anchored_counts_of(_events(spark, fixtures.F1))
     ranked = ranking.global_row_number(counts, [F.col("seen")], "rank").orderBy("rank")
-    distributed = ranking.global_row_number(counts, [F.col("seen")], "rank", max_single_task_rows=0)
+    distributed = ranking.global_row_number(counts, [F.col("seen")], "rank")
     assert sorted(map(str, distributed.collect())) == sorted(map(str, ranked.collect()))
     lines = [r.line for r in ranked.select(render.path_line_quoted(F.col("steps"), F.col("frequency")).alias("line")).collect()]
     assert lines == fixtures.F1_VIEW_ANCHORED_MERGED
@@ -50,19 +50,18 @@ def test_f1_view_anchored_merged_in_first_seen_order(spark):
 @pytest.mark.parametrize("split_seconds", [1, 900, 10**7])
 def test_two_level_scan_gives_the_same_paths(spark, split_seconds):
     events = _events(spark, fixtures.F1 + fixtures.F2)
-    counts = P.count_paths(P.section_paths(events, split_seconds=split_seconds, max_group_rows=0))
+    counts = P.count_paths(P.section_paths(events, split_seconds=split_seconds))
     base = P.count_paths(P.section_paths(events))
     assert sorted(map(str, counts.collect())) == sorted(map(str, base.collect()))
 
 
-@pytest.mark.parametrize("max_group_rows", [0, 10**9])
-def test_both_scan_plans_match_brute_force(spark, data_dir, max_group_rows):
+def test_scans_match_brute_force(spark, data_dir):
     d = f"{data_dir}/odd"
     ev = _brute_events(data_dir, "odd")
     events = parse.typed_events(parse.parse_lines(spark.read.parquet(f"{d}/track_lines.parquet")))
-    got = {steps_key(r.steps): r.frequency for r in P.count_paths(P.section_paths(events, max_group_rows=max_group_rows)).collect()}
+    got = {steps_key(r.steps): r.frequency for r in P.count_paths(P.section_paths(events)).collect()}
     assert got == dict(brute.count(brute.section_visitor_paths(ev)))
-    paths = P.numbered_paths(P.view_anchored_paths(events, max_group_rows=max_group_rows), max_group_rows=max_group_rows)
+    paths = P.numbered_paths(P.view_anchored_paths(events))
     got = {(r.anonymous_id, r.path_no): steps_key(r.steps) for r in paths.collect()}
     expected = {(v, i): tuple(s for s, _ in p) for v, ps in brute.view_anchored_visitor_paths(ev).items() for i, p in enumerate(ps, 1)}
     assert got == expected
@@ -180,5 +179,5 @@ def test_segments_regroup_into_the_counted_paths(spark, data_dir):
 
 def test_distributed_rank_is_dense_and_ordered(spark):
     df = spark.range(0, 5000, 1, 7).select((F.col("id") * 7919 % 5000).alias("k"))
-    ranked = ranking.global_row_number(df, [F.col("k")], "rank", max_single_task_rows=0).collect()
+    ranked = ranking.global_row_number(df, [F.col("k")], "rank").collect()
     assert sorted((r.k, r["rank"]) for r in ranked) == [(k, k + 1) for k in range(5000)]
