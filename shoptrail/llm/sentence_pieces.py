@@ -30,7 +30,7 @@ from shoptrail.llm.units import CUT, encode_texts, take_ragged
 MARK = "▁"  # stands for a space inside pieces
 MODEL_FILE = "piece_bpe_32k.model"
 # Neighbour checks remembered by a Python worker before it starts afresh.
-MAX_REMEMBERED = 1_000_000
+MAX_REMEMBERED = 400_000
 
 
 class PieceModel:
@@ -54,7 +54,7 @@ class PieceModel:
         self.raw = np.frombuffer(b"".join(raw), dtype=np.uint8)
         self.raw_lengths = np.array([len(x) for x in raw], dtype=np.int64)
         self.raw_starts = np.cumsum(self.raw_lengths) - self.raw_lengths
-        self._stable: dict[tuple[int, int], bool] = {}
+        self._stable: dict[int, bool] = {}  # by left << 20 | right
 
     def merge(self, text: str) -> list[str]:
         """Merge neighbours by best score, leftmost first, until none can merge."""
@@ -72,12 +72,12 @@ class PieceModel:
 
     def stable(self, left: int, right: int) -> bool:
         """Whether merging leaves ``left`` followed by ``right`` as they are."""
-        known = self._stable.get((left, right))
+        known = self._stable.get(left << 20 | right)
         if known is None:
             if len(self._stable) >= MAX_REMEMBERED:
                 self._stable.clear()
             a, b = self.pieces[left], self.pieces[right]
-            known = self._stable[left, right] = self.merge(a + b) == [a, b]
+            known = self._stable[left << 20 | right] = self.merge(a + b) == [a, b]
         return known
 
     def encode_words(self, words: list[str]) -> Iterator[list[int]]:
@@ -104,7 +104,7 @@ class PieceModel:
                         continue
                     left = last[begin]
                     if begin and left >= 0:
-                        good = remembered.get((left, here))
+                        good = remembered.get(left << 20 | here)
                         if not (self.stable(left, here) if good is None else good):
                             continue
                     piece, start = here, begin

@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 CUT = "\x00"
 # Units placed at a time; bounds the memory of the index arrays.
 UNITS_AT_ONCE = 500_000
+# Texts cut at a time, in bytes; bounds the copies that cutting makes.
+BYTES_AT_ONCE = 4_000_000
 
 
 def take_ragged(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray, pick: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -43,14 +45,23 @@ def encode_texts(
     gives the ids of each distinct unit.  ``ends`` holds 0 and then the end
     of each text within ``ids``.  Null texts count as empty.
     """
-    pieces = pc.split_pattern(cut(pc.fill_null(texts, "")), CUT)
-    offsets = pieces.offsets.to_numpy()
-    coded = pieces.flatten().dictionary_encode()
-    index = coded.indices.to_numpy(zero_copy_only=False)
-    offsets = offsets - offsets[0]
-    flat, lengths = [], np.zeros(len(coded.dictionary), dtype=np.int64)
+    if not len(texts):
+        return
+    texts = pc.fill_null(texts, "")
+    run = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)) // BYTES_AT_ONCE
+    bounds = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(texts)]
+    counts, coded = [], []
+    for a, b in zip(bounds[:-1], bounds[1:]):
+        pieces = pc.split_pattern(cut(texts.slice(a, b - a)), CUT)
+        counts.append(np.diff(pieces.offsets.to_numpy()))
+        coded.append(pieces.flatten().dictionary_encode())
+    coded = pa.chunked_array(coded).unify_dictionaries()
+    units = coded.chunk(0).dictionary
+    index = np.concatenate([c.indices.to_numpy(zero_copy_only=False) for c in coded.chunks])
+    offsets = np.concatenate(([0], np.cumsum(np.concatenate(counts), dtype=np.int64)))
+    flat, lengths = [], np.zeros(len(units), dtype=np.int64)
     at = 0
-    for ids in encode_units(coded.dictionary.to_pylist()):
+    for ids in encode_units(units.to_pylist()):
         flat.append(np.asarray(ids, dtype=dtype))
         lengths[at] = len(ids)
         at += 1
