@@ -2,7 +2,9 @@
 
 import pytest
 
-from shoptrail.plans import engagement_reports, ingest, path_reports
+from shoptrail.operators import engagement
+from shoptrail.plans import path_reports
+from shoptrail.plans.common import track_events
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -12,10 +14,10 @@ def _plan(df):
 
 
 @pytest.mark.parametrize("query", [
-    ingest.ingest_event_log,
-    path_reports.section_path_frequency,
+    track_events,
+    lambda spark, d: path_reports.section_path_frequency_of(track_events(spark, d)),
     path_reports.view_anchored_path_frequency_exact,
-    engagement_reports.user_product_engagement,
+    lambda spark, d: engagement.user_product_engagement(track_events(spark, d)),
 ])
 def test_no_python_in_core_plans(spark, data_dir, query):
     plan = _plan(query(spark, f"{data_dir}/sf0.001"))
@@ -23,7 +25,7 @@ def test_no_python_in_core_plans(spark, data_dir, query):
 
 
 def test_engagement_scan_reads_only_the_line(spark, data_dir):
-    df = engagement_reports.user_product_engagement(spark, f"{data_dir}/sf0.001")
+    df = engagement.user_product_engagement(track_events(spark, f"{data_dir}/sf0.001"))
     plan = _plan(df)
     assert "ReadSchema: struct<line:string>" in plan or "struct<file_name:string,line_no:bigint,line:string>" in plan, plan
     assert plan.count("Exchange") <= 3
