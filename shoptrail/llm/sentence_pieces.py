@@ -16,8 +16,9 @@ gives the same two neighbours back.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +26,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm.units import CUT, encode_texts, take_ragged
+from shoptrail.llm.units import CUT, encode_texts, pack, take_ragged
 
 MARK = "▁"  # stands for a space inside pieces
 MODEL_FILE = "piece_bpe_32k.model"
 # Neighbour checks remembered by a Python worker before it starts afresh.
 MAX_REMEMBERED = 400_000
+# Sorted words held as Python strings at a time.
+WORDS_AT_ONCE = 20_000
 
 
 class PieceModel:
@@ -80,16 +83,13 @@ class PieceModel:
             known = self._stable[left << 20 | right] = self.merge(a + b) == [a, b]
         return known
 
-    def encode_words(self, words: list[str]) -> Iterator[list[int]]:
-        """Ids of each marked word.  Characters without a piece become their UTF-8 bytes."""
-        order = sorted(range(len(words)), key=words.__getitem__)
-        found: list[list[int]] = [[]] * len(words)
+    def encode_words(self, words: Iterable[str]) -> Iterator[list[int]]:
+        """Ids of each marked word; ``words`` come sorted.  Characters without a piece become their UTF-8 bytes."""
         ids, longest, remembered = self.ids, self.longest, self._stable
         before = ""
         # last[i]: the piece that ends after i characters (-1: a character without a piece); back[i]: where it begins.
         last, back = [-1], [0]
-        for w in order:
-            word = words[w]
+        for word in words:
             shared = 0
             for x, y in zip(before, word):
                 if x != y:
@@ -120,9 +120,17 @@ class PieceModel:
                     out.extend(self.bytes[b] for b in reversed(word[end - 1].encode()))
                 end = back[end]
             out.reverse()
-            found[w] = out
+            yield out
             before = word
-        return iter(found)
+
+    def encode_units(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(ids, starts, lengths) of distinct marked words, walked in sorted order a slice at a time."""
+        order = pc.sort_indices(words)
+        slices = (words.take(order.slice(i, WORDS_AT_ONCE)).to_pylist() for i in range(0, len(order), WORDS_AT_ONCE))
+        ids, sizes = pack(self.encode_words(chain.from_iterable(slices)), len(order))
+        starts, lengths = np.zeros_like(sizes), np.zeros_like(sizes)
+        starts[order.to_numpy()], lengths[order.to_numpy()] = np.cumsum(sizes) - sizes, sizes
+        return ids, starts, lengths
 
     def cut(self, texts: pa.Array) -> pa.Array:
         """Mark spaces, put one in front of each text and cut before words and after line ends."""
@@ -134,7 +142,7 @@ class PieceModel:
         """(ids, ends) for runs of texts.  Texts with a NUL character, the cut mark, are encoded whole."""
         held = pc.match_substring(pc.fill_null(texts, ""), CUT)
         if not pc.any(held).as_py():
-            yield from encode_texts(texts, self.cut, self.encode_words)
+            yield from encode_texts(texts, self.cut, self.encode_units)
             return
         for text in pc.fill_null(texts, "").to_pylist():
             ids = next(self.encode_words([MARK + text.replace(" ", MARK)])) if text else []

@@ -18,7 +18,6 @@ A null key is filed as the smallest 64-bit integer.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -31,20 +30,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoptrail.llm.units import CUT, encode_texts
+from shoptrail.llm.units import CUT, encode_texts, pack
 from shoptrail.session import scratch_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SHARD_IDS = 2_000_000  # a shard is closed when it holds this many ids
 BUCKET_KEYS = 20_000  # keys per index row, on average
 NO_KEY = -(1 << 63)
-MAX_REMEMBERED = 400_000  # words whose ids a Python worker keeps between batches
-# Words of Latin letters, with or without the space before them.
-WORD = re.compile(" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+")
-# Byte-level vocabularies write each byte as a printable character: itself
-# where it is one in Latin-1, the others in turn from U+0100 on.
-_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-BYTE_SIGNS = {byte: 0x100 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+WORDS_PER_CALL = 2_000  # words handed to the tokenizer at a time
+# A word of Latin letters with the space before it.
+SPACED_WORD = "^ [A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+$"
 LETTER, SPACE = r"\p{L}", r"\s\p{Z}\x{85}\x1c-\x1f"
 
 SHARD_SCHEMA = "part int, first_record long, first_id long, n_ids long, width int, ids binary, ends array<int>, keys array<long>"
@@ -70,38 +65,38 @@ def _cut(texts: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(words, f"({LETTER})([^{LETTER}{SPACE}{CUT}])", f"\\1{CUT}\\2")
 
 
-@lru_cache(maxsize=1)
-def _known_words(path: str) -> dict[str, list[int]]:
-    """Ids of words met before by this Python process."""
-    return {}
+def _encode_units(units: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(ids, starts, lengths) of distinct units.
+
+    Words with a space before them stay apart when joined, so many are
+    encoded in one call; each id comes with the number of its word.
+    """
+    joinable = pc.match_substring_regex(units, SPACED_WORD).to_numpy(zero_copy_only=False)
+    words, others = np.flatnonzero(joinable), np.flatnonzero(~joinable)
+    lengths = np.zeros(len(units), dtype=np.int64)
+    found = []
+    for first in range(0, len(words), WORDS_PER_CALL):
+        here = words[first : first + WORDS_PER_CALL]
+        coded = tokenizer.encode("".join(units.take(pa.array(here)).to_pylist()), add_special_tokens=False)
+        found.append(np.array(coded.ids, dtype=np.uint32))
+        lengths[here] = np.bincount(coded.word_ids, minlength=len(here))
+    single = (tokenizer.encode(units[i].as_py(), add_special_tokens=False).ids for i in others.tolist())
+    ids, lengths[others] = pack(single, len(others))
+    order = np.concatenate([words, others])
+    starts = np.zeros_like(lengths)
+    starts[order] = np.cumsum(lengths[order]) - lengths[order]
+    return np.concatenate([*found, ids]), starts, lengths
 
 
 def encode(texts: pa.Array, tokenizer_file: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(ids, ends) for runs of texts, as the tokenizer encodes them without special tokens."""
     tokenizer = _tokenizer(tokenizer_file)
-
-    known, tokenize = _known_words(tokenizer_file), tokenizer.model.tokenize
-
-    def each(units: list[str]) -> Iterator[list[int]]:
-        if len(known) > MAX_REMEMBERED:
-            known.clear()
-        for unit in units:
-            ids = known.get(unit)
-            if ids is None:
-                if WORD.fullmatch(unit):  # a single word needs no further splitting
-                    ids = [token.id for token in tokenize(unit.encode().decode("latin-1").translate(BYTE_SIGNS))]
-                else:
-                    ids = tokenizer.encode(unit, add_special_tokens=False).ids
-                if len(unit) <= 40:
-                    known[unit] = ids
-            yield ids
-
     texts = pc.fill_null(texts, "")
     if not pc.any(pc.match_substring(texts, CUT)).as_py():
-        yield from encode_texts(texts, _cut, each)
+        yield from encode_texts(texts, _cut, lambda units: _encode_units(units, tokenizer))
         return
     for text in texts.to_pylist():  # the cut mark itself occurs: no cutting
-        ids = next(each([text]))
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
         yield np.asarray(ids, dtype=np.uint32), np.array([0, len(ids)])
 
 

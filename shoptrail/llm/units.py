@@ -8,7 +8,8 @@ the texts do not hold.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 
 CUT = "\x00"
 # Units placed at a time; bounds the memory of the index arrays.
-UNITS_AT_ONCE = 500_000
+UNITS_AT_ONCE = 200_000
 # Texts cut at a time, in bytes; bounds the copies that cutting makes.
 BYTES_AT_ONCE = 4_000_000
 
@@ -33,17 +34,26 @@ def take_ragged(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray, pick:
     return flat[place], ends
 
 
+def pack(lists: Iterable[list[int]], n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of ``n`` lists in one array, and the length of each list."""
+    flat, lengths = array("I"), np.zeros(n, dtype=np.int64)
+    for i, ids in enumerate(lists):
+        flat.extend(ids)
+        lengths[i] = len(ids)
+    return np.frombuffer(flat, dtype=np.uint32) if flat else np.zeros(0, dtype=np.uint32), lengths
+
+
 def encode_texts(
     texts: pa.Array,
     cut: Callable[[pa.Array], pa.Array],
-    encode_units: Callable[[list[str]], Iterator[list[int]]],
-    dtype: type = np.uint32,
+    encode_units: Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]],
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield (ids, ends) for consecutive runs of ``texts``.
 
     ``cut`` puts :data:`CUT` at the boundaries of each text, ``encode_units``
-    gives the ids of each distinct unit.  ``ends`` holds 0 and then the end
-    of each text within ``ids``.  Null texts count as empty.
+    gives (ids, starts, lengths) for the distinct units: all their ids, and
+    where those of each unit stand.  ``ends`` holds 0 and then the end of
+    each text within the ``ids`` yielded.  Null texts count as empty.
     """
     if not len(texts):
         return
@@ -59,16 +69,8 @@ def encode_texts(
     units = coded.chunk(0).dictionary
     index = np.concatenate([c.indices.to_numpy(zero_copy_only=False) for c in coded.chunks])
     offsets = np.concatenate(([0], np.cumsum(np.concatenate(counts), dtype=np.int64)))
-    flat, lengths = [], np.zeros(len(units), dtype=np.int64)
-    at = 0
-    for ids in encode_units(units.to_pylist()):
-        flat.append(np.asarray(ids, dtype=dtype))
-        lengths[at] = len(ids)
-        at += 1
-        if len(flat) >= 50_000:
-            flat = [np.concatenate(flat)]
-    joined = np.concatenate(flat) if flat else np.zeros(0, dtype=dtype)
-    starts = np.concatenate(([0], np.cumsum(lengths)))[:-1]
+    joined, starts, lengths = encode_units(units)
+    del coded, units
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + UNITS_AT_ONCE, side="right")) - 1)
