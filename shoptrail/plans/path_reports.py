@@ -11,7 +11,8 @@ from shoptrail.operators import paths as P
 from shoptrail.operators import ranking, timeline
 from shoptrail.plans.common import parsed_all, stored, track_events
 from shoptrail.plans import dedupe as D
-from shoptrail.session import materialize
+from shoptrail.session import materialize, scratch_path
+from shoptrail.sources import tables
 from shoptrail.functions.times import utc_day
 
 # What path reports read of an event.
@@ -32,9 +33,11 @@ def section_path_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def section_path_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Section path counts as report lines: ``[p1, shoe] -> [p2, bag, Cart] : 3``."""
+    """Write section path counts as text lines and return them: ``[p1, shoe] -> [p2, bag, Cart] : 3``."""
     counts = section_path_frequency(spark, tables_dir)
-    return counts.select(render.path_line(F.col("steps"), F.col("frequency")).alias("line"))
+    lines = counts.select(render.path_line(F.col("steps"), F.col("frequency")).alias("line"))
+    tables.write_lines(lines, scratch_path(spark, "section-path-report"))
+    return lines
 
 
 def section_path_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,9 +208,11 @@ def view_anchored_path_frequency(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def view_anchored_path_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """View-anchored counts as quoted report lines, with their rank."""
+    """Write view-anchored counts as quoted lines to one text file in rank order and return them with their rank."""
     ranked = view_anchored_path_frequency(spark, tables_dir)
-    return ranked.select("rank", render.path_line_quoted(F.col("steps"), F.col("frequency")).alias("line"))
+    lines = ranked.select("rank", render.path_line_quoted(F.col("steps"), F.col("frequency")).alias("line"))
+    tables.write_lines(lines.coalesce(1).sortWithinPartitions("rank"), scratch_path(spark, "view-anchored-path-report"), single_file=True)
+    return lines
 
 
 def view_anchored_path_frequency_exact_of(events: DataFrame) -> DataFrame:

@@ -99,3 +99,27 @@ def test_command_line_lists_and_runs(spark, data_dir, capsys):
     assert {"section_path_frequency", "view_anchored_path_frequency", "user_product_engagement"} <= set(names)
     assert main(["run", "event_name_profile", "--tables", f"{data_dir}/sf0.001", "--show", "3"]) == 0
     assert "known" in capsys.readouterr().out
+
+
+def test_report_queries_write_their_text(spark, data_dir, monkeypatch, tmp_path):
+    from shoptrail.plans import engagement_reports, path_reports
+
+    folders = {}
+
+    def named_path(_, name):
+        return folders.setdefault(name, f"{tmp_path}/{name}")
+
+    for module in (path_reports, engagement_reports):
+        monkeypatch.setattr(module, "scratch_path", named_path)
+    d = f"{data_dir}/sf0.001"
+    for query, folder in ((path_reports.section_path_report, "section-path-report"),
+                          (engagement_reports.user_product_engagement_report, "engagement-report")):
+        for _ in range(2):  # a rerun replaces the report
+            lines = sorted(r.line for r in query(spark, d).collect())
+            assert sorted(r.value for r in outputs.read_current(spark, folders[folder], fmt="text").collect()) == lines
+    ranked = path_reports.view_anchored_path_report(spark, d).orderBy("rank").collect()
+    written = outputs.read_current(spark, folders["view-anchored-path-report"], fmt="text")
+    assert [r.value for r in written.collect()] == [r.line for r in ranked]
+    daily = engagement_reports.daily_user_product_engagement(spark, d)
+    stored = engagement_reports.read_daily_engagement(spark, folders["daily-engagement"])
+    assert stored.exceptAll(daily.select(stored.columns)).isEmpty() and stored.count() == daily.count()
