@@ -29,7 +29,7 @@ UNKNOWN = "und"
 CALIBRATION_TEXTS = 2000
 TOLERANCE, MARGIN = 6.0, 0.5
 _GAP = " "  # everything that is not a letter counts as one gap between words
-_AT_ONCE = 4_000_000  # symbols held in memory at a time, but for longer texts
+_AT_ONCE = 1_000_000  # symbols held in memory at a time, but for longer texts
 
 
 def _chunks(texts: pa.Array) -> Iterator[pa.Array]:
@@ -271,13 +271,15 @@ def identify(docs: DataFrame, models: LanguageModels | None, text: str = "text")
     shared = docs.sparkSession.sparkContext.broadcast(models)
     names = np.array([*models.langs, UNKNOWN], dtype=object)
 
-    @F.pandas_udf("lang_pred string, score double, accepted boolean")
-    def judge(texts: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("lang_pred string, score double, accepted boolean")
+    def judge(texts: pa.Array) -> pa.Array:
         model, out = shared.value, []
-        for best, share, entropy, size in _scores(model, pa.array(texts, pa.string(), from_pandas=True)):
+        for best, share, entropy, size in _scores(model, texts):
             allowed = model.usual[best] + MARGIN + TOLERANCE * model.spread[best] / np.sqrt(np.maximum(size, 1))
-            out.append(pd.DataFrame({"lang_pred": names[best], "score": share, "accepted": (best >= 0) & (entropy <= allowed)}))
-        return pd.concat(out) if out else pd.DataFrame({"lang_pred": [], "score": [], "accepted": []})
+            out.append((names[best], share, (best >= 0) & (entropy <= allowed)))
+        columns = [np.concatenate(x) for x in zip(*out)] if out else [[], [], []]
+        kinds = [pa.string(), pa.float64(), pa.bool_()]
+        return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["lang_pred", "score", "accepted"])
 
     return rows.select("row", judge("text").alias("found")).select("row", "found.*")
 
