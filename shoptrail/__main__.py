@@ -2,11 +2,12 @@
 
     python -m shoptrail list
     python -m shoptrail run QUERY --tables DIR [--out DIR] [--show N]
-    python -m shoptrail daily --tables DIR --out DIR
+    python -m shoptrail daily (--tables DIR | --log PATH) --out DIR
 
 ``run`` computes one query over a tables folder and either shows its first
 rows or writes it as a new Parquet version under ``--out``.  ``daily``
-parses the live log once and writes the three reports and the quarantine.
+parses the live log once and writes the three reports and the quarantine;
+``--log`` reads it from JSON-lines text, one file or a folder.
 Without a ``--master`` the session runs in local mode.
 """
 
@@ -40,7 +41,9 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--show", type=int, default=20)
     run.add_argument("--master")
     daily = sub.add_parser("daily")
-    daily.add_argument("--tables", required=True)
+    source = daily.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables")
+    source.add_argument("--log")
     daily.add_argument("--out", required=True)
     daily.add_argument("--master")
     args = parser.parse_args(argv)
@@ -53,7 +56,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     spark = _session(args.master)
     if args.command == "daily":
-        jobs.run_daily_reports(spark, tables.track_lines(spark, args.tables), args.out).show(truncate=False)
+        lines = tables.read_text_log(spark, args.log) if args.log else tables.track_lines(spark, args.tables)
+        jobs.run_daily_reports(spark, lines, args.out).show(truncate=False)
         return 0
     fn = registry.queries().get(args.query)
     if fn is None:

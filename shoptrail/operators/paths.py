@@ -152,15 +152,16 @@ def count_paths_ignoring_cart(seen_paths: DataFrame) -> DataFrame:
     ).drop("_key")
 
 
-def path_transitions(paths: DataFrame) -> DataFrame:
-    """One row per pair of consecutive steps of a path occurrence."""
+def path_transitions(paths: DataFrame, *extra: Column) -> DataFrame:
+    """One row per pair of consecutive steps of a path occurrence, with the path's ``extra`` values."""
     steps = F.col("steps")
     pairs = F.transform(
         F.sequence(F.lit(1), F.size(steps) - 1),
         lambda i: F.struct(F.get(steps, i - 1).alias("a"), F.get(steps, i).alias("b")),
     )
-    exploded = paths.where(F.size("steps") > 1).select(F.explode(pairs).alias("p"))
+    exploded = paths.where(F.size("steps") > 1).select(*extra, F.explode(pairs).alias("p"))
     return exploded.select(
+        *[F.col(c) for c in exploded.columns[:-1]],
         F.col("p.a.product_id").alias("from_product_id"),
         F.col("p.b.product_id").alias("to_product_id"),
         F.col("p.b.in_cart").alias("to_in_cart"),

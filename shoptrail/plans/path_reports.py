@@ -60,7 +60,7 @@ def section_path_frequency_full_week(spark: SparkSession, tables_dir: str) -> Da
 def section_path_frequency_deduped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Section path counts after collector retries are reduced to one copy."""
     parsed = parsed_all(spark, tables_dir).select(*PATH_COLUMNS, "ingested_at", "message_id")
-    return section_path_frequency_of(D.deduplicated_events(parsed))
+    return section_path_frequency_of(D.keep_first_copies(parsed))
 
 
 def heavy_visitor_ids(events: DataFrame, share: float) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from shoptrail.plans import approx, dedupe, engagement_reports, ingest, jobs, mining, path_reports, quality, steps
+from shoptrail.plans import approx, dedupe, engagement_reports, ingest, jobs, journeys, mining, path_reports, quality, steps
 
-_MODULES = (ingest, dedupe, path_reports, engagement_reports, quality, approx, mining, jobs, steps)
+_MODULES = (ingest, dedupe, path_reports, engagement_reports, quality, approx, mining, journeys, jobs, steps)
 _HELPERS = {
     "section_path_frequency_of", "view_anchored_counts_of", "view_anchored_path_frequency_exact_of",
     "transition_probabilities_of", "hourly_event_counts_of", "heavy_visitor_ids", "run_daily_reports",
     "ingest_arrivals", "ingested_events", "current_counters", "init_counters", "upsert_counters",
-    "write_ingest", "dedupe_summary", "deduplicated_events", "pagerank", "propensity_features",
+    "write_ingest", "dedupe_summary", "keep_first_copies", "pagerank", "propensity_features",
     "fit_propensity", "visitor_features", "write_daily_engagement", "read_daily_engagement",
 }
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail import schema
@@ -37,27 +37,24 @@ def engagement_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_text_log(spark: SparkSession, path: str, ingested_at=None) -> DataFrame:
-    """Read JSON-lines text files into the raw line layout.
+    """Read JSON-lines text files, one or a folder of them, into the raw line layout.
 
     ``file_name`` is the file's path and ``line_no`` the 1-based position of
-    the line in its file.  Each file is read whole by one task
-    (``wholetext``), because line numbers must count from the start of the
-    file; collector files are closed hourly, so they stay small.
+    the line in its file.  Large files are read in blocks by many tasks: a
+    first pass counts the lines of each block, and a line's number is its
+    place in the block plus the lines of the blocks before it.  Files must
+    not change while they are read.
     """
-    files = (
-        spark.read.text(path, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("file_name"), F.col("value"),
-                F.col("_metadata.file_modification_time").alias("modified_at"))
-    )
-    lines = files.select(
-        "file_name",
-        "modified_at",
-        F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n")).alias("pos", "line"),
-    )
+    numbered = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_modification_time").alias("modified_at"), F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"))
+    blocks = numbered.groupBy("file_name", "block").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("lines"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("file_name", "block", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
     stamp = F.col("modified_at") if ingested_at is None else F.lit(ingested_at).cast("timestamp")
-    return lines.select(
+    return numbered.join(blocks, ["file_name", "block"]).select(
         "file_name",
-        (F.col("pos") + 1).cast("long").alias("line_no"),
+        (F.col("id") + F.col("shift") + 1).cast("long").alias("line_no"),
         stamp.alias("ingested_at"),
         F.regexp_replace("line", r"\r\z", "").alias("line"),
     )
