@@ -3,9 +3,12 @@
 Lines are hashed.  Every window of consecutive lines that together reach
 ``RUN_WORDS`` words picks one line, the longest and then the one with the
 smallest hash, as its fingerprint.  The choice depends on the window alone,
-so two copies of a run pick the same lines.  Fingerprints join the places of
-equal lines, each match is extended up and down while the lines stay equal,
-and runs of enough words are deleted wherever they are not the first.
+so two copies of a run pick the same lines, and only windows around a
+fingerprint that stands twice can be repeated.
+
+These windows are compared as a whole.  The shortest window from each line on
+and the shortest one up to each line together cover every run of enough
+words, so a line is deleted exactly when one of its windows stands earlier.
 """
 
 from __future__ import annotations
@@ -14,6 +17,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +28,18 @@ from shoptrail.session import materialize
 
 RUN_WORDS = 50
 NO_KEY = -(1 << 63)
+_BASE = 0x9E3779B97F4A7C15
+_LINES_AT_ONCE = 500_000  # lines whose windows are made together, but for longer texts
+
+
+def _line_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Consecutive slices of ``batch`` with at most ``_LINES_AT_ONCE`` lines, or one longer text."""
+    ends = np.cumsum(pc.list_value_length(batch.column("hashes")).to_numpy(zero_copy_only=False).astype(np.int64))
+    first = 0
+    while first < len(ends):
+        last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + _LINES_AT_ONCE, side="right")))
+        yield batch.slice(first, last - first)
+        first = last
 
 
 def fingerprints(hashes: np.ndarray, words: np.ndarray, run_words: int = RUN_WORDS) -> list[int]:
@@ -46,22 +63,33 @@ def fingerprints(hashes: np.ndarray, words: np.ndarray, run_words: int = RUN_WOR
     return picked
 
 
-def repeated_lines(own: np.ndarray, words: np.ndarray, other: np.ndarray, matches: list[tuple[int, int]], run_words: int = RUN_WORDS) -> list[int]:
-    """Lines of ``own`` in runs around the matched positions that equal lines of ``other``."""
-    found: set[int] = set()
-    done: dict[int, int] = {}  # per distance between the positions, how far matches have been followed
-    for here, there in sorted(matches):
-        if done.get(here - there, -1) >= here:
-            continue
-        first, last = here, here + 1
-        while first > 0 and first - here + there > 0 and own[first - 1] == other[first - 1 - here + there]:
-            first -= 1
-        while last < len(own) and last - here + there < len(other) and own[last] == other[last - here + there]:
-            last += 1
-        done[here - there] = last - 1
-        if words[first:last].sum() >= run_words:
-            found.update(range(first, last))
-    return sorted(found)
+def windows(hashes: np.ndarray, words: np.ndarray, texts: np.ndarray, run_words: int = RUN_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First line, end and hash of the shortest windows of ``run_words`` words from each line on and up to each line.
+
+    The lines of many texts stand in a row; text i has those from ``texts[i]``
+    to ``texts[i + 1]``, and no window reaches over its ends.
+    """
+    total = np.concatenate(([0], np.cumsum(words, dtype=np.int64)))
+    line, size = np.arange(len(words)), np.diff(texts)
+    until = np.searchsorted(total, total[:-1] + run_words)
+    down = until <= np.repeat(texts[1:], size)
+    since = np.searchsorted(total, total[1:] - run_words, side="right") - 1
+    up = since >= np.repeat(texts[:-1], size)
+    both = np.concatenate((np.stack([line[down], until[down]]), np.stack([since[up], line[up] + 1])), axis=1)
+    start, end = np.divmod(np.unique(both[0] * (len(words) + 1) + both[1]), len(words) + 1)
+    # A polynomial of the line hashes, the same wherever the window stands.
+    power = np.cumprod(np.full(len(words), _BASE, dtype=np.uint64), dtype=np.uint64)
+    back = np.cumprod(np.full(len(words), pow(_BASE, -1, 1 << 64), dtype=np.uint64), dtype=np.uint64)
+    summed = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(hashes.view(np.uint64) * power, dtype=np.uint64)))
+    return start, end, ((summed[end] - summed[start]) * back[start]).view(np.int64)
+
+
+def covered(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Numbers of all lines in the given windows."""
+    change = np.zeros(int(ends.max()) + 1, dtype=np.int64)
+    np.add.at(change, starts, 1)
+    np.subtract.at(change, ends, 1)
+    return np.flatnonzero(np.cumsum(change)).astype(np.int32)
 
 
 def _repeats(docs: DataFrame, run_words: int) -> DataFrame:
@@ -74,27 +102,39 @@ def _repeats(docs: DataFrame, run_words: int) -> DataFrame:
     def pick(hashes: pd.Series, words: pd.Series) -> pd.Series:
         return pd.Series([fingerprints(h, w, run_words) for h, w in zip(hashes, words)], dtype=object)
 
-    picked = lines.select("key", "digest", "hashes", F.explode(pick("hashes", "words")).alias("at"))
-    line, above, below = F.get("hashes", F.col("at")), F.get("hashes", F.col("at") - 1), F.get("hashes", F.col("at") + 1)
-    # The first place of a line need not be the first place of the run around
-    # it, so the line is also looked up together with either neighbour.
-    views = F.array(F.xxhash64(line), F.xxhash64(line, below, F.lit(1)), F.xxhash64(above, line, F.lit(2)))
-    placed = picked.select("key", "digest", "at", F.explode(views).alias("view"))
-    place = F.struct("key", "digest", "at")
-    first = placed.groupBy("view").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    met = placed.join(first, "view").where(place != F.col("first")).select(
-        "key", "digest", F.col("first.key").alias("other_key"), F.col("first.digest").alias("other_digest"), F.struct("at", F.col("first.at").alias("there")).alias("match"))
-    pairs = met.groupBy("key", "digest", "other_key", "other_digest").agg(F.collect_set("match").alias("matches"))
-    other = lines.select(F.col("key").alias("other_key"), F.col("digest").alias("other_digest"), F.col("hashes").alias("other"))
-    both = pairs.join(lines, ["key", "digest"]).join(other, ["other_key", "other_digest"])
+    picked = lines.select("key", "digest", "hashes", F.explode(pick("hashes", "words")).alias("at")).select("key", "digest", "at", F.get("hashes", F.col("at")).alias("line"))
+    again = picked.groupBy("line").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("line")
+    near = picked.join(again, "line").groupBy("key", "digest").agg(F.collect_set("at").alias("near"))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in _line_slices(whole)):
+            key, digest, hashes, words, near = batch.columns
+            texts = hashes.offsets.to_numpy().astype(np.int64)
+            texts -= texts[0]
+            start, end, window = windows(hashes.flatten().to_numpy(), words.flatten().to_numpy(), texts, run_words)
+            marks = np.zeros(texts[-1] + 1, dtype=np.int64)
+            marks[np.repeat(texts[:-1], np.diff(near.offsets.to_numpy())) + near.flatten().to_numpy() + 1] = 1
+            marks = np.cumsum(marks)
+            kept = marks[end] > marks[start]
+            start, end, window = start[kept], end[kept], window[kept]
+            text = np.searchsorted(texts, start, side="right") - 1
+            yield pa.RecordBatch.from_arrays(
+                [key.take(pa.array(text)), digest.take(pa.array(text)), pa.array(window), *[pa.array((x - texts[text]).astype(np.int32)) for x in (start, end)]],
+                ["key", "digest", "window", "start", "end"])
+
+    placed = materialize(lines.join(near, ["key", "digest"]).select("key", "digest", "hashes", "words", "near").mapInArrow(
+        place, "key long, digest long, window long, start int, end int"))
+    here = F.struct("key", "digest", "start")
+    first = placed.groupBy("window").agg(F.min(here).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    met = placed.join(first, "window").where(here != F.col("first"))
 
     @F.pandas_udf("array<int>")
-    def extend(own: pd.Series, words: pd.Series, other: pd.Series, matches: pd.Series) -> pd.Series:
-        return pd.Series([repeated_lines(a, w, b, [(m["at"], m["there"]) for m in found], run_words)
-                          for a, w, b, found in zip(own, words, other, matches)], dtype=object)
+    def cover(starts: pd.Series, ends: pd.Series) -> pd.Series:
+        return pd.Series([covered(a, b) for a, b in zip(starts, ends)], dtype=object)
 
-    found = both.select("key", "digest", extend("hashes", "words", "other", "matches").alias("repeated")).where(F.size("repeated") > 0)
-    return found.groupBy("key", "digest").agg(F.array_distinct(F.flatten(F.collect_list("repeated"))).alias("repeated"))
+    # Both lists are filled from the same rows in the same order.
+    spans = met.groupBy("key", "digest").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    return spans.select("key", "digest", cover("starts", "ends").alias("repeated"))
 
 
 def delete_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", run_words: int = RUN_WORDS) -> DataFrame:
