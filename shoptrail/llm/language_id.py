@@ -24,9 +24,8 @@ ORDER = 4  # longest character sequence
 HASH_BITS = 21  # sequences are hashed to this many bits, which bounds each order's arrays
 DISCOUNT = 0.75
 UNKNOWN = "und"
-# Texts whose cross-entropies calibrate the rejection, and how far above the usual one a text may lie:
-# this many standard deviations for its length, plus this much per symbol.
-CALIBRATION_TEXTS = 2000
+# How far above the usual cross-entropy of its language a text may lie: this
+# many standard deviations for its length, plus this much per symbol.
 TOLERANCE, MARGIN = 6.0, 0.5
 _GAP = " "  # everything that is not a letter counts as one gap between words
 _AT_ONCE = 1_000_000  # symbols held in memory at a time, but for longer texts
@@ -232,27 +231,54 @@ def _scores(models: LanguageModels, texts: pa.Array) -> Iterator[tuple[np.ndarra
         yield np.where(letters, best, -1), np.where(letters, 1.0 / np.exp(-behind).sum(axis=1), 0.0), lowest, size
 
 
-def train(labelled: DataFrame, order: int = ORDER, calibration_texts: int = CALIBRATION_TEXTS) -> LanguageModels | None:
+def calibrate(labelled: DataFrame, models: LanguageModels) -> None:
+    """Set ``usual`` and ``spread`` of every language from all its labelled texts.
+
+    Equal texts count once.  Texts that another language's model fits better
+    are left out, since their label may be wrong; a language that has no
+    others gets the figures of all languages together.
+    """
+    shared = labelled.sparkSession.sparkContext.broadcast(models)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            label = pc.index_in(batch.column(0), pa.array(shared.value.langs, pa.string())).to_numpy(zero_copy_only=False)
+            first = 0
+            for best, _, entropy, size in _scores(shared.value, batch.column(2)):
+                own = np.flatnonzero(best == label[first : first + len(best)])
+                yield pa.RecordBatch.from_arrays([pa.array(best[own].astype(np.int32)), batch.column(1).take(pa.array(own + first)), pa.array(entropy[own]), pa.array(size[own].astype(np.float64))],
+                                                 ["lang", "digest", "entropy", "size"])
+                first += len(best)
+
+    scored = labelled.select("lang", F.xxhash64("text").alias("digest"), "text").mapInArrow(score, "lang int, digest long, entropy double, size double")
+    symbols = F.col("size")
+    sums = scored.dropDuplicates(["lang", "digest"]).groupBy("lang").agg(
+        F.count(F.lit(1)), F.sum(symbols), F.sum(symbols * F.col("entropy")), F.sum(symbols * F.col("entropy") ** 2)).collect()
+    shared.unpersist()
+    texts, size, total, squares = np.zeros((4, len(models.langs)))
+    for lang, *found in sums:
+        texts[lang], size[lang], total[lang], squares[lang] = found
+    known = texts > 0
+    models.usual = np.where(known, total / np.maximum(size, 1), total.sum() / max(size.sum(), 1))
+    apart = np.maximum(squares - models.usual**2 * size, 0) * known
+    pooled = apart.sum() / max(texts.sum(), 1)
+    # The mean takes one text's worth of evidence, for which the pooled figure stands in.
+    models.spread = np.sqrt((apart + pooled) / np.maximum(texts, 1))
+
+
+def train(labelled: DataFrame, order: int = ORDER) -> LanguageModels | None:
     """Models of all languages in ``labelled`` (columns ``lang``, ``text``); None without any text with a letter.
 
     Rows without a language or text are left out.  All other texts are
-    counted whole.  What reaches the driver is at most ``2 ** HASH_BITS``
-    sequences per language.  The rejection is calibrated on the
-    ``calibration_texts`` texts with the lowest hash.
+    counted whole, and all of them calibrate the rejection.  What reaches the
+    driver is at most ``2 ** HASH_BITS`` sequences per language.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
     counts = count_sequences(labelled, order).toPandas()
     if not len(counts):
         return None
     models = build_models(counts, order)
-    sample = labelled.select("text").orderBy(F.xxhash64("text")).limit(calibration_texts).toArrow()["text"].combine_chunks()
-    best, _, entropy, size = (np.concatenate(x) for x in zip(*_scores(models, sample)))
-    size = size.astype(np.float64)
-    models.usual, models.spread = np.zeros(len(models.langs)), np.zeros(len(models.langs))
-    for i in range(len(models.langs)):
-        own = best == i if (best == i).any() else best >= 0
-        models.usual[i] = np.average(entropy[own], weights=size[own])
-        models.spread[i] = np.sqrt(np.mean((entropy[own] - models.usual[i]) ** 2 * size[own]))
+    calibrate(labelled, models)
     return models
 
 
