@@ -26,9 +26,14 @@ KINDS = ("email", "ip", "card", "phone")
 LEARNED = "learned"
 
 # A label: up to three words and a colon, equals or number sign; then a value with a digit or an at sign.
-LABELLED = r"(?<![^\s])(?:[\p{L}_.-]{1,30}\x20){0,2}[\p{L}_.-]{2,30}\x20?[:=#]\x20?[^\s:=#]*[0-9@][^\s]*"
+# A value may be written in groups with digits, such as "(645) 555-3399" or "GB29 NWBK 6016 1331".
+GROUP = r"\(?[A-Z]{0,4}[0-9][0-9A-Z()-]++(?=[.,;!?\"')\]]*(?:\s|$))"
+GROUPED = GROUP + r"(?:\x20(?:[A-Z]{2,4}\x20)?" + GROUP + ")++"
+LABELLED = r"(?<![^\s])(?:[\p{L}_.-]{1,30}\x20){0,2}[\p{L}_.-]{2,30}\x20?[:=#]\x20?(?:" + GROUPED + r"|[^\s:=#]*[0-9@][^\s]*)"
 LABEL_PART = r"^(.*?)\x20?[:=#]"
-VALUE_PART = r"^.*?[:=#]\x20?[\"'(\[]*(.*?)[\"')\].,;!?]*$"
+# What stands before the value; a bracket around its first digits belongs to it.
+BEFORE_VALUE = r"^.*?[:=#]\x20?(?:[\"'\[]|\((?![0-9]+\)[\x20-]?[0-9]))*"
+VALUE_PART = BEFORE_VALUE + r"(.*?)[\"')\].,;!?]*$"
 
 ROUNDS = 3
 LEAST_SEEDS = 3  # different believed instances that a trusted pattern needs
@@ -100,7 +105,7 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     labelled = F.transform(find_spans(F.col("text"), LABELLED), lambda s: F.struct(
         F.lower(F.regexp_extract(s["value"], LABEL_PART, 1)).alias("label"),
         F.regexp_extract(s["value"], VALUE_PART, 1).alias("value"),
-        (s["start"] + F.length(F.regexp_extract(s["value"], r"^.*?[:=#]\x20?[\"'(\[]*", 0))).alias("start")))
+        (s["start"] + F.length(F.regexp_extract(s["value"], BEFORE_VALUE, 0))).alias("start")))
     found = computed_once(texts, F.col("key"), *[c.alias(kind) for kind, c in seed_spans(F.col("text")).items()], labelled.alias("labelled"))
     found = materialize(found.withColumn("row", F.monotonically_increasing_id()))
     seeds = F.concat(*[F.col(kind) for kind in KINDS])
