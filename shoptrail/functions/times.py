@@ -15,11 +15,6 @@ def parse_received_at(text: Column) -> Column:
     return F.when(text.rlike(RECEIVED_AT_PATTERN), text.try_cast("timestamp"))
 
 
-def time_bucket(ts: Column, seconds: int) -> Column:
-    """Whole number of ``seconds``-long intervals since the epoch; monotone in ``ts``."""
-    return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("long")
-
-
 _DAY_MICROS = 86_400 * 1_000_000
 _HOUR_MICROS = 3_600 * 1_000_000
 

@@ -53,7 +53,7 @@ def with_section(events: DataFrame) -> DataFrame:
 
 
 def visitor_paths(events: DataFrame, split_seconds: int = timeline.SPLIT_SECONDS,
-                  extra_keys: tuple[str, ...] = (), with_first_line: bool = False) -> DataFrame:
+                  extra_keys: tuple[str, ...] = (), with_first_line: bool = False, session_seconds: int = 0) -> DataFrame:
     """One row per path occurrence.
 
     Input: events with ``anonymous_id, received_at, file_name, line_no,
@@ -64,13 +64,17 @@ def visitor_paths(events: DataFrame, split_seconds: int = timeline.SPLIT_SECONDS
     timeline separately and are kept in the output.  ``with_first_line``
     adds ``visitor_first``, the visitor's earliest ``(file_name, line_no)``
     among all input events, taken from the same materialised timeline.
+    With ``session_seconds``, a longer time without events also ends a path.
     """
     part = (*extra_keys, *VISITOR)
     cols = [*extra_keys, "anonymous_id", *LOG_ORDER, "event", "product_id", "product_type"]
     keyed = timeline.with_visitor_key(events.select(*cols)).withColumn("_kind", event_kind(F.col("event")))
     breaker = F.when(F.col("_kind") != F.lit(VIEW), timeline.order_key())
-    segmented = timeline.last_before(keyed, breaker, "_segment", part=part, split_seconds=split_seconds,
-                                     smallest=("visitor_first", F.struct("file_name", "line_no")) if with_first_line else None)
+    first_line = {"visitor_first": F.struct("file_name", "line_no")} if with_first_line else None
+    scanned = timeline.scan(keyed, last={"_segment": breaker}, smallest=first_line, part=part, split_seconds=split_seconds,
+                            session=("_session", session_seconds) if session_seconds else None)
+    # A path ends where its session does.
+    segmented = scanned.withColumn("_segment", F.struct("_session", "_segment")).drop("_session") if session_seconds else scanned
     step_rows = segmented.where(F.col("_kind") != F.lit(OTHER))
     item = F.struct(
         *[F.col(c) for c in LOG_ORDER],

@@ -25,7 +25,7 @@ def event_log_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored(parse.quarantine(spread_lines(spark, tables.track_lines(spark, tables_dir))), "quarantine")
 
 
-def write_ingest(spark: SparkSession, lines: DataFrame, events_path: str, quarantine_path: str) -> dict[str, int]:
+def write_ingest(spark: SparkSession, lines: DataFrame, events_path: str, quarantine_path: str) -> None:
     """Parse ``lines`` once and write the typed events and the quarantine as new versions."""
     classified = parse.classified_events(spread_lines(spark, lines)).persist()
     try:
@@ -35,8 +35,6 @@ def write_ingest(spark: SparkSession, lines: DataFrame, events_path: str, quaran
         tables.write_table(rejected, quarantine_path)
     finally:
         classified.unpersist()
-    return {"events": outputs.read_current(spark, events_path).count(),
-            "rejected": outputs.read_current(spark, quarantine_path).count()}
 
 
 def received_at_validation(spark: SparkSession, tables_dir: str) -> DataFrame:

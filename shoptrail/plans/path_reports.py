@@ -26,23 +26,28 @@ def section_path_frequency_of(events: DataFrame) -> DataFrame:
     return P.count_paths(P.section_paths(events))
 
 
+def section_path_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Section path counts of the live log, computed where they are used."""
+    return section_path_frequency_of(track_events(spark, tables_dir))
+
+
 def section_path_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each browse path of views, optionally ending in a cart add,
-    occurs among events tagged with a page section."""
-    return stored(section_path_frequency_of(track_events(spark, tables_dir)), "section-paths")
+    occurs among events tagged with a page section.  Written as a table and read back."""
+    return stored(section_path_counts(spark, tables_dir), "section-paths")
 
 
 def section_path_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write section path counts as text lines and return them: ``[p1, shoe] -> [p2, bag, Cart] : 3``."""
-    counts = section_path_frequency(spark, tables_dir)
-    lines = counts.select(render.path_line(F.col("steps"), F.col("frequency")).alias("line"))
+    counts = section_path_counts(spark, tables_dir)
+    lines = materialize(counts.select(render.path_line(F.col("steps"), F.col("frequency")).alias("line")))
     tables.write_lines(lines, scratch_path(spark, "section-path-report"))
     return lines
 
 
 def section_path_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Section path counts as record lines: ``ProductSeqFrequency(List([p1, shoe]),3)``."""
-    counts = section_path_frequency(spark, tables_dir)
+    counts = section_path_counts(spark, tables_dir)
     return counts.select(render.path_record(F.col("steps"), F.col("frequency")).alias("line"))
 
 
@@ -114,7 +119,7 @@ def path_length_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_section_paths(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The most frequent section paths: every row at or above the k-th largest frequency."""
-    counts = section_path_frequency(spark, tables_dir)
+    counts = section_path_counts(spark, tables_dir)
     return ranking.top_with_ties(counts, "frequency", k).select("rank", "steps", "frequency")
 
 
@@ -252,7 +257,7 @@ def visitor_event_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orphan_cart_adds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product, cart adds and the cart adds not directly preceded by a view."""
-    events = timeline.with_visitor_key(P.timed(track_events(spark, tables_dir)))
+    events = timeline.with_visitor_key(P.timed(track_events(spark, tables_dir)).select("anonymous_id", *timeline.LOG_ORDER, "event", "product_id"))
     prev = timeline.last_before(events, F.coalesce(F.col("event"), F.lit("")), "_prev_event")
     carts = prev.where(F.col("event") == F.lit(schema.PRODUCT_ADDED_TO_CART))
     orphan = F.col("_prev_event").isNull() | (F.col("_prev_event") != F.lit(schema.PRODUCT_VIEWED))
@@ -264,15 +269,8 @@ def orphan_cart_adds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def visitor_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Sessions cut at gaps of more than ``gap_minutes`` between a visitor's events."""
-    events = timeline.with_visitor_key(P.timed(track_events(spark, tables_dir)))
-    prev = timeline.last_before(events, F.col("received_at"), "_prev_at")
-    starts = prev.withColumn(
-        "_start",
-        F.col("_prev_at").isNull()
-        | (F.unix_micros("received_at") - F.unix_micros("_prev_at") > F.lit(gap_minutes * 60 * 1_000_000)),
-    )
-    numbered = timeline.count_before(starts, F.col("_start"), "_starts_before")
-    sessions = numbered.withColumn("session_no", F.col("_starts_before") + F.col("_start").cast("long"))
+    events = timeline.with_visitor_key(P.timed(track_events(spark, tables_dir)).select("anonymous_id", *timeline.LOG_ORDER, "event"))
+    sessions = timeline.scan(events, session=("session_no", gap_minutes * 60))
     return sessions.groupBy(*timeline.VISITOR, "session_no").agg(
         F.first("anonymous_id").alias("anonymous_id"),
         F.min("received_at").alias("started_at"),
@@ -292,8 +290,6 @@ def heavy_visitors(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFra
     return top.select("anonymous_id", "rank", "events", (F.col("events") / F.lit(float(total))).cast("double").alias("share"))
 
 
-
-
 def session_path_frequency(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Section path counts where a gap of more than ``gap_minutes`` also ends a path.
 
@@ -302,25 +298,4 @@ def session_path_frequency(spark: SparkSession, tables_dir: str, gap_minutes: in
     that comes more than ``gap_minutes`` after the visitor's previous one.
     """
     events = P.with_section(P.timed(track_events(spark, tables_dir)))
-    keyed = timeline.with_visitor_key(events).withColumn("_kind", P.event_kind(F.col("event")))
-    with_prev = timeline.last_before(keyed, F.col("received_at"), "_prev_at")
-    gap = F.col("_prev_at").isNotNull() & (
-        F.unix_micros("received_at") - F.unix_micros("_prev_at") > F.lit(gap_minutes * 60 * 1_000_000)
-    )
-    # Boundaries are (event position, tag): tag 0 opens a path at the event,
-    # tag 1 opens one after it, so at the same event "after" sorts later.
-    marked = with_prev.withColumn("_session_start", F.when(gap, F.struct(timeline.order_key().alias("at"), F.lit(0).alias("tag"))))
-    breaker = F.when(F.col("_kind") != F.lit(P.VIEW), F.struct(timeline.order_key().alias("at"), F.lit(1).alias("tag")))
-    segmented = timeline.last_before(marked, breaker, "_after_breaker")
-    # A session start opens a new path that includes the starting event itself.
-    started = timeline.last_before(segmented, F.col("_session_start"), "_prev_start")
-    latest_start = F.coalesce(F.col("_session_start"), F.col("_prev_start"))
-    segment = F.greatest(F.col("_after_breaker"), latest_start)
-    steps = started.where(F.col("_kind") != F.lit(P.OTHER)).withColumn("_segment", segment)
-    item = F.struct(*[F.col(c) for c in timeline.LOG_ORDER], "product_id", "product_type",
-                    (F.col("_kind") == F.lit(P.CART)).alias("in_cart"))
-    paths = steps.groupBy(*timeline.VISITOR, "_segment").agg(F.sort_array(F.collect_list(item)).alias("_items"))
-    shaped = paths.select(
-        F.transform("_items", lambda x: F.struct(x["product_id"], x["product_type"], x["in_cart"])).cast(schema.STEPS_TYPE).alias("steps")
-    )
-    return P.count_paths(shaped)
+    return P.count_paths(P.visitor_paths(events, session_seconds=gap_minutes * 60))

@@ -6,7 +6,7 @@ from shoptrail.plans import approx, dedupe, engagement_reports, ingest, jobs, jo
 
 _MODULES = (ingest, dedupe, path_reports, engagement_reports, quality, approx, mining, journeys, jobs, steps)
 _HELPERS = {
-    "section_path_frequency_of", "view_anchored_counts_of", "view_anchored_path_frequency_exact_of",
+    "section_path_frequency_of", "section_path_counts", "engagement_counts", "view_anchored_counts_of", "view_anchored_path_frequency_exact_of",
     "transition_probabilities_of", "hourly_event_counts_of", "heavy_visitor_ids", "run_daily_reports",
     "ingest_arrivals", "ingested_events", "current_counters", "init_counters", "upsert_counters",
     "write_ingest", "dedupe_summary", "keep_first_copies", "pagerank", "propensity_features",

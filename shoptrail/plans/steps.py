@@ -18,7 +18,7 @@ from shoptrail.operators import engagement as E
 from shoptrail.operators import paths as P
 from shoptrail.operators import timeline
 from shoptrail.plans.common import parsed_track, spread_lines, track_events
-from shoptrail.plans.path_reports import section_path_frequency, view_anchored_counts_of
+from shoptrail.plans.path_reports import section_path_counts, view_anchored_counts_of
 from shoptrail.operators import ranking
 from shoptrail.session import scratch_path
 from shoptrail.sources import outputs, parse, tables
@@ -73,7 +73,7 @@ def segment_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     Rows with the same visitor and segment form one path (views, then an
     optional closing cart add); a null segment is the visitor's first path.
     """
-    events = P.with_section(P.timed(track_events(spark, tables_dir)))
+    events = P.with_section(P.timed(track_events(spark, tables_dir))).select("anonymous_id", *timeline.LOG_ORDER, "event")
     keyed = timeline.with_visitor_key(events).withColumn("kind", P.event_kind(F.col("event")))
     breaker = F.when(F.col("kind") != F.lit(P.VIEW), timeline.order_key())
     segmented = timeline.last_before(keyed, breaker, "segment")
@@ -99,6 +99,6 @@ def order_by_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the section path report as a text folder and read the written lines back."""
     out = scratch_path(spark, "section-report")
-    counts = section_path_frequency(spark, tables_dir)
+    counts = section_path_counts(spark, tables_dir)
     tables.write_lines(counts.select(render.path_line(F.col("steps"), F.col("frequency")).alias("line")), out)
     return outputs.read_current(spark, out, fmt="text").withColumnRenamed("value", "line")

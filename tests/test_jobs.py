@@ -87,8 +87,8 @@ def test_ingest_writes_both_outputs_once(spark, data_dir):
     from shoptrail.plans import ingest
 
     out = tempfile.mkdtemp(prefix="ingest-out-")
-    counts = ingest.write_ingest(spark, tables.track_lines(spark, f"{data_dir}/sf0.001"), f"{out}/events", f"{out}/quarantine")
-    assert counts["events"] == parse.parse_lines(tables.track_lines(spark, f"{data_dir}/sf0.001")).count()
+    ingest.write_ingest(spark, tables.track_lines(spark, f"{data_dir}/sf0.001"), f"{out}/events", f"{out}/quarantine")
+    assert outputs.read_current(spark, f"{out}/events").count() == parse.parse_lines(tables.track_lines(spark, f"{data_dir}/sf0.001")).count()
 
 
 def test_command_line_lists_and_runs(spark, data_dir, capsys):

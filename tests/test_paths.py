@@ -1,4 +1,5 @@
 import collections
+import datetime as dt
 
 import duckdb
 import pytest
@@ -9,7 +10,7 @@ import fixtures
 from conftest import lines_frame, steps_key
 from shoptrail.functions import render
 from shoptrail.operators import paths as P
-from shoptrail.operators import ranking
+from shoptrail.operators import ranking, timeline
 from shoptrail.plans import path_reports as R
 from shoptrail.sources import parse
 
@@ -181,3 +182,18 @@ def test_distributed_rank_is_dense_and_ordered(spark):
     df = spark.range(0, 5000, 1, 7).select((F.col("id") * 7919 % 5000).alias("k"))
     ranked = ranking.global_row_number(df, [F.col("k")], "rank").collect()
     assert sorted((r.k, r["rank"]) for r in ranked) == [(k, k + 1) for k in range(5000)]
+
+
+def test_crowded_buckets_are_cut_until_they_fit(spark):
+    start = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
+    # Made up: a visitor with bursts inside one second beside a slow one.
+    rows = [("fast", start + dt.timedelta(microseconds=i * 40), i) for i in range(3000)] + [("slow", start + dt.timedelta(minutes=i), i) for i in range(50)]
+    events = spark.createDataFrame([(v, at, "f", i, f"{v}{i}") for v, at, i in rows], "anonymous_id string, received_at timestamp, file_name string, line_no long, name string")
+    for most in (20, 500, 10**6):
+        buckets = timeline.with_buckets(events, ["anonymous_id"], "received_at", most=most).groupBy("anonymous_id", "_bucket").count()
+        assert buckets.agg(F.max("count")).first()[0] <= max(most, 15)
+        scanned = timeline.scan(timeline.with_visitor_key(events), last={"before": F.col("name")}, count={"earlier": F.lit(True)}, most=most,
+                                smallest={"first": F.col("line_no")}, session=("visit", 59))
+        for r in scanned.collect():
+            assert r.earlier == r.line_no and r.first == 0 and r.before == (f"{r.anonymous_id}{r.line_no - 1}" if r.line_no else None)
+            assert r.visit == (r.line_no + 1 if r.anonymous_id == "slow" else 1)
