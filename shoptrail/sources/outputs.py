@@ -100,6 +100,6 @@ def read_keyed(spark: SparkSession, base: str, key_col: str, schema: T.StructTyp
     current = commits(spark, base).groupBy("key").agg(F.max("version").alias("_v"))
     if current.isEmpty():
         return spark.createDataFrame([], schema)
-    data = spark.read.option("basePath", base).parquet(base)
+    data = spark.read.schema(schema).option("basePath", base).parquet(base)
     cond = (data["v"] == current["_v"]) & (data[key_col].cast("string") == current["key"])
     return data.join(current, cond, "left_semi").select(*schema.fieldNames())
