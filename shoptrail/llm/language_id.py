@@ -181,8 +181,8 @@ def build_models(counts: pd.DataFrame, order: int = ORDER) -> LanguageModels:
         total = np.bincount(inverse, weights=weight, minlength=len(unique)) if n == order else None
         if n < order:
             # One vote for each different longer sequence that ends in this one.
-            longer = np.unique(np.stack([key, codes[:, column - 1].astype(np.int64)], axis=1), axis=0)[:, 0]
-            total = np.bincount(np.searchsorted(unique, longer), minlength=len(unique)).astype(np.float64)
+            longer = np.unique(inverse << HASH_BITS | codes[:, column - 1]) >> HASH_BITS
+            total = np.bincount(longer, minlength=len(unique)).astype(np.float64)
         levels[n] = (codes[first, column], ending[first], history[first], which[first], total)
     alphabet = max(1, len(np.unique(levels[1][0])))
     models.floor = float(np.log(1.0 / (alphabet * 4)))
@@ -274,10 +274,11 @@ def train(labelled: DataFrame, order: int = ORDER) -> LanguageModels | None:
     driver is at most ``2 ** HASH_BITS`` sequences per language.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
-    counts = count_sequences(labelled, order).toPandas()
+    counts = count_sequences(labelled, order).toArrow().to_pandas(strings_to_categorical=True, split_blocks=True, self_destruct=True)
     if not len(counts):
         return None
     models = build_models(counts, order)
+    del counts
     calibrate(labelled, models)
     return models
 
