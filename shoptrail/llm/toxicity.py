@@ -25,8 +25,12 @@ from shoptrail.session import materialize
 
 LENGTHS = (3, 4, 5)  # characters of an n-gram; word ends count as one
 EVIDENCE = 4.0  # least distance of a log-count ratio from zero, in standard errors
-FEATURES = 100_000  # size of the classifier: the n-grams with the most evidence
+FEATURES = 20_000  # size of the classifier: the n-grams with the most evidence
 PENALTY = 1e-4
+# Labelled documents that the classifier is fitted on, of each class at most:
+# those with the lowest hash of their id.  A linear model of this size gains
+# nothing from more, and the corpus need not be shuffled to meet its labels.
+PER_CLASS = 25_000
 TOXIC_FROM = 0.7
 _AT_ONCE = 1_000_000  # bytes of text held as n-grams at a time, but for longer texts
 
@@ -136,7 +140,7 @@ def train(labelled: DataFrame) -> ToxicityModel:
     rows = labelled.mapInArrow(hold, "label double, held array<string>")
     present = CountVectorizerModel.from_vocabulary([str(i) for i in range(len(ratios))], "held", "present", binary=True)
     scaled = ElementwiseProduct(scalingVec=Vectors.dense(ratios), inputCol="present", outputCol="features").transform(present.transform(rows))
-    fitted = LogisticRegression(regParam=PENALTY, standardization=False, maxIter=50).fit(scaled.select("label", "features"))
+    fitted = LogisticRegression(regParam=PENALTY, standardization=False, maxIter=50).fit(materialize(scaled.select("label", "features")))
     # The intercept holds how rare toxic rows are among the labelled; scores are for even classes.
     return ToxicityModel(features.grams, fitted.coefficients.toArray() * ratios, fitted.intercept + float(np.log(other / toxic)))
 
@@ -158,10 +162,17 @@ def held_out(key: Column) -> Column:
     return F.coalesce(F.crc32(key.cast("string")) % 3 == 1, F.lit(False))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text, toxic`` of the documents to train on; a document with conflicting labels counts as toxic."""
-    known = labels.where(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id"))).groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
-    return docs.select("doc_id", "text").where(~held_out(F.col("doc_id"))).join(known, "doc_id").select("text", "toxic")
+def labelled_texts(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> DataFrame:
+    """``text, toxic`` of the documents to train on, about ``per_class`` of each class at most.
+
+    A document with conflicting labels counts as toxic.
+    """
+    known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).groupBy("doc_id").agg(
+        (F.max("toxic") > 0).alias("toxic"))
+    known = materialize(known)
+    drawn = [known.where(F.col("toxic") == F.lit(toxic)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for toxic in (False, True)]
+    # Two bounded lists of ids: small enough to broadcast whatever the size of the corpus.
+    return docs.select("doc_id", "text").join(F.broadcast(drawn[0].union(drawn[1])), "doc_id").select("text", "toxic")
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
