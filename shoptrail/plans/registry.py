@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from shoptrail.plans import approx, dedupe, engagement_reports, ingest, jobs, journeys, mining, path_reports, quality, steps
+from shoptrail.plans import approx, dedupe, engagement_reports, ingest, jobs, journeys, mining, outcomes, path_reports, quality, steps
 
-_MODULES = (ingest, dedupe, path_reports, engagement_reports, quality, approx, mining, journeys, jobs, steps)
+_MODULES = (ingest, dedupe, path_reports, engagement_reports, quality, approx, mining, journeys, outcomes, jobs, steps)
 _HELPERS = {
     "section_path_frequency_of", "section_path_counts", "engagement_counts", "view_anchored_counts_of", "view_anchored_path_frequency_exact_of",
     "transition_probabilities_of", "hourly_event_counts_of", "heavy_visitor_ids", "run_daily_reports",

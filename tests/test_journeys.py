@@ -22,7 +22,8 @@ def _accepted(data_dir, scale, names=("track_lines", "replay_lines")):
                 price = props.get("price") if isinstance(props, dict) else None
                 number = isinstance(price, (int, float)) and not isinstance(price, bool)
                 yield brute.typed(f, n, obj) | {"file_name": f, "line_no": n, "message_id": brute.text(obj.get("messageId")), "at": at,
-                                                "price": float(price) if number else None}
+                                                "price": float(price) if number else None,
+                                                "query": brute.text(props.get("query")) if isinstance(props, dict) else None}
 
 
 def _clean(data_dir, scale):
