@@ -109,8 +109,13 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     found = computed_once(texts, F.col("key"), *[c.alias(kind) for kind, c in seed_spans(F.col("text")).items()], labelled.alias("labelled"))
     found = materialize(found.withColumn("row", F.monotonically_increasing_id()))
     seeds = F.concat(*[F.col(kind) for kind in KINDS])
-    spots = found.where(F.size("labelled") > 0).select("row", seeds.alias("seeds"), F.explode("labelled").alias("at")).select(
-        "row", "at.*", F.get(F.filter("seeds", lambda s: (s["start"] <= F.col("at.start")) & (F.col("at.start") < s["end"])), F.lit(0))["value"].alias("known"))
+    # A seed behind a label starts where the label's value starts, since no seed holds a colon, equals or number sign.
+    asked = F.transform("labelled", lambda at: F.struct(at["start"].alias("start"), at.alias("at"), F.lit(None).cast("struct<i:int,value:string>").alias("known")))
+    given = F.transform(seeds, lambda s, i: F.struct(s["start"].alias("start"), F.lit(None).cast("struct<label:string,value:string,start:int>").alias("at"),
+                                                     F.struct(i.alias("i"), s["value"].alias("value")).alias("known")))
+    spots = found.where(F.size("labelled") > 0).select("row", F.inline(F.concat(asked, given))).groupBy("row", "start").agg(
+        F.max("at").alias("at"), F.min("known").alias("known"))
+    spots = spots.where("at is not null").select("row", "at.*", F.col("known.value").alias("known"))
     spots = spots.withColumn("seed", F.col("known").isNotNull()).withColumn("value", F.coalesce("known", "value"))
     spots = spots.where(F.length("value") >= LEAST_LENGTH)
     edges = materialize(spots.groupBy("label", "value").agg(F.max("seed").alias("seed")))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPANS = "array<struct<start:int,end:int,value:string>>"
+BLOCK = 256  # matches whose spans are gathered at a time
 
 
 def find_spans(text: Column, pattern: str) -> Column:
@@ -17,6 +18,16 @@ def find_spans(text: Column, pattern: str) -> Column:
     of both gives the places.
     """
     gaps, hits = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pieces = F.array(F.arrays_zip(gaps.alias("gap"), hits.alias("hit")))
+    return F.get(F.transform(pieces, _in_blocks), F.lit(0))  # as a function's argument the pieces are computed once
+
+
+def _in_blocks(pieces: Column) -> Column:
+    """Spans of the hits among ``pieces``, pairs of a gap and the hit behind it.
+
+    Appending to an array copies it, so matches are gathered in blocks, and
+    time does not grow with the square of the matches in one text.
+    """
 
     def add(so_far: Column, piece: Column) -> Column:
         start = so_far["at"] + F.length(piece["gap"])
@@ -24,8 +35,14 @@ def find_spans(text: Column, pattern: str) -> Column:
         found = F.array(F.struct(start.alias("start"), end.alias("end"), piece["hit"].alias("value")))
         return F.struct(end.alias("at"), F.when(piece["hit"].isNull(), so_far["found"]).otherwise(F.concat(so_far["found"], found)).alias("found"))
 
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("found"))
-    return F.aggregate(F.arrays_zip(gaps.alias("gap"), hits.alias("hit")), nothing, add, lambda done: done["found"])
+    def add_block(so_far: Column, block: Column) -> Column:
+        nothing = F.struct(so_far["at"].alias("at"), F.array().cast(SPANS).alias("found"))
+        # The block's end and its spans come from one pass over it.
+        return F.aggregate(block, nothing, add, lambda done: F.struct(done["at"].alias("at"), F.concat(so_far["blocks"], F.array(done["found"])).alias("blocks")))
+
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(pieces) - 1) / BLOCK).cast("int")), lambda i: F.slice(pieces, i * BLOCK + 1, F.lit(BLOCK)))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("blocks"))
+    return F.aggregate(blocks, start, add_block, lambda done: F.flatten(done["blocks"]))
 
 
 def computed_once(df: DataFrame, *columns: Column) -> DataFrame:

@@ -54,9 +54,7 @@ def _tokenizer(path: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    return tokenizer
+    return Tokenizer.from_file(path)
 
 
 def _cut(texts: pa.Array) -> pa.Array:
@@ -89,15 +87,23 @@ def _encode_units(units: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray, n
 
 
 def encode(texts: pa.Array, tokenizer_file: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(ids, ends) for runs of texts, as the tokenizer encodes them without special tokens."""
+    """(ids, ends) for runs of texts, as the tokenizer encodes them without adding special tokens.
+
+    An added token that a text itself holds, such as an end mark, gets its
+    own id, as the library does.
+    """
     tokenizer = _tokenizer(tokenizer_file)
     texts = pc.fill_null(texts, "")
-    if not pc.any(pc.match_substring(texts, CUT)).as_py():
-        yield from encode_texts(texts, _cut, lambda units: _encode_units(units, tokenizer))
-        return
-    for text in texts.to_pylist():  # the cut mark itself occurs: no cutting
-        ids = tokenizer.encode(text, add_special_tokens=False).ids
+    whole = pc.match_substring(texts, CUT)  # texts that cannot be cut
+    for token in tokenizer.get_added_tokens_decoder().values():
+        whole = pc.or_(whole, pc.match_substring(texts, token.content))
+    first = 0
+    for i in np.flatnonzero(whole.to_numpy(zero_copy_only=False)).tolist():
+        yield from encode_texts(texts.slice(first, i - first), _cut, lambda units: _encode_units(units, tokenizer))
+        ids = tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids
         yield np.asarray(ids, dtype=np.uint32), np.array([0, len(ids)])
+        first = i + 1
+    yield from encode_texts(texts.slice(first), _cut, lambda units: _encode_units(units, tokenizer))
 
 
 # --- writing ------------------------------------------------------------------
@@ -252,6 +258,28 @@ def find_records(keys: DataFrame, path: str, key: str = "doc_id") -> DataFrame:
     return found.select("key", "part", F.explode(F.sequence("record", F.col("record") + F.col("repeats") - 1)).alias("record"))
 
 
+def _unpacked(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in rows:
+        keys, widths, packed = batch.columns
+        ids = [np.frombuffer(x, f"<u{width}").astype(np.int32) for x, width in zip(packed.to_pylist(), widths.to_pylist())]
+        yield pa.RecordBatch.from_arrays([keys, pa.array(ids, pa.list_(pa.int32()))], ["key", "ids"])
+
+
+def fetch_ids(keys: DataFrame, path: str, key: str = "doc_id") -> DataFrame:
+    """Stored ids of the documents with the given keys: ``key, ids``, one row per record.
+
+    The index names each record's place, and the shard's offsets cut its
+    bytes out; other documents are not decoded.
+    """
+    found = find_records(keys, path, key)
+    shards = keys.sparkSession.read.parquet(f"{path}/shards").select(F.col("part").alias("_part"), "first_record", "width", "ids", "ends")
+    place = F.col("record") - F.col("first_record")
+    here = found.join(shards, (F.col("part") == F.col("_part")) & (place >= 0) & (place < F.size("ends")))
+    begin, end = F.coalesce(F.get("ends", (place - 1).cast("int")), F.lit(0)), F.get("ends", place.cast("int"))
+    cut = F.substring(F.col("ids"), begin * F.col("width") + 1, (end - begin) * F.col("width"))
+    return here.select("key", "width", cut.alias("ids")).mapInArrow(_unpacked, "key long, ids array<int>")
+
+
 def _digests(shards: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in shards:
         for row in batch.to_pylist():
