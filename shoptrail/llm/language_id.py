@@ -3,7 +3,9 @@
 One interpolated Kneser-Ney model per language is counted over all training
 texts.  The models share one set of sorted hash arrays: for each order, the
 hashes of the character sequences seen in any language and, beside them, one
-log probability per language.  A text gets the language with the lowest
+log probability per language.  A sequence's hash joins 16 bits per symbol, so
+the arrays grow with what the corpus holds and different sequences keep their
+own entries, whatever the alphabet.  A text gets the language with the lowest
 cross-entropy per character, and is rejected when even that one is far worse
 than on the language's own training texts.
 """
@@ -14,21 +16,20 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ORDER = 4  # longest character sequence
-HASH_BITS = 21  # sequences are hashed to this many bits, which bounds each order's arrays
+ORDER = 4  # longest character sequence; four symbols of 16 bits fill a hash
 DISCOUNT = 0.75
 UNKNOWN = "und"
 # How far above the usual cross-entropy of its language a text may lie: this
 # many standard deviations for its length, plus this much per symbol.
 TOLERANCE, MARGIN = 6.0, 0.5
 _GAP = " "  # everything that is not a letter counts as one gap between words
-_AT_ONCE = 1_000_000  # symbols held in memory at a time, but for longer texts
+_AT_ONCE = 1_000_000  # characters prepared at a time, but for longer texts
+_BITS = np.uint64(16)
 
 
 def _chunks(texts: pa.Array) -> Iterator[pa.Array]:
@@ -42,181 +43,144 @@ def _chunks(texts: pa.Array) -> Iterator[pa.Array]:
         first = last
 
 
-def _symbols(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Code points of all texts in a row, the positions to be predicted and the text that each belongs to.
+def _endings(hashes: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of the last ``length`` symbols of each sequence."""
+    return hashes & np.uint64((1 << 16 * length) - 1)
+
+
+def _sequences(texts: pa.Array, order: int, at_once: int = _AT_ONCE) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes of the ``order`` symbols that end at each position of the texts, and the text that each belongs to.
 
     Letters are lower-cased; each text starts with ``order - 1`` gaps, which
-    are not predicted, and ends with one.
+    are only looked back at, and ends with one.  At most ``at_once``
+    positions are yielded together.
     """
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\p{L}]+", _GAP)
     padded = pc.binary_join_element_wise(_GAP * (order - 1), pc.utf8_trim(plain, _GAP), _GAP, "")
     sizes = pc.utf8_length(padded).to_numpy(zero_copy_only=False).astype(np.int64)
     points = np.frombuffer("".join(padded.to_pylist()).encode("utf-32-le"), dtype=np.uint32)
-    owner = np.repeat(np.arange(len(texts)), sizes)
-    ahead = np.ones(len(points), dtype=bool)
-    starts = np.cumsum(sizes) - sizes
-    for i in range(order - 1):
-        ahead[starts + i] = False
-    at = np.flatnonzero(ahead)
-    return points, at, owner[at]
-
-
-def _hash(points: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
-    """Hashes of the ``length`` symbols that end at each position ``at``."""
-    out = np.zeros(len(at), dtype=np.uint32)
-    for back in range(length):
-        symbol = points[at - back] * np.uint32(0x9E3779B1)
-        out = out * np.uint32(0x85EBCA6B) + (symbol ^ (symbol >> np.uint32(15)))
-    out ^= out >> np.uint32(16)
-    out *= np.uint32(0xC2B2AE35)
-    return out >> np.uint32(32 - HASH_BITS)
-
-
-def _code_names(order: int) -> list[str]:
-    """``s4 s3 s2 s1``: the sequence and its endings; ``h3 h2 h1``: the same without the last symbol."""
-    return [f"s{n}" for n in range(order, 0, -1)] + [f"h{n}" for n in range(order - 1, 0, -1)]
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    gaps = (starts[:, None] + np.arange(order - 1)).ravel()
+    for first in range(0, len(points), at_once):
+        last, back = min(first + at_once, len(points)), min(first, order - 1)
+        symbols = points[first - back : last]
+        # Letters beyond 16 bits are folded into a range that holds no letters.
+        symbols = np.where(symbols < 1 << 16, symbols, 0xD800 + symbols % 8191).astype(np.uint64)
+        hashes = symbols.copy()
+        for i in range(1, order):
+            hashes[i:] |= symbols[:-i] << np.uint64(16 * i)
+        ahead = np.ones(last - first, dtype=bool)
+        ahead[gaps[np.searchsorted(gaps, first) : np.searchsorted(gaps, last)] - first] = False
+        owner = np.repeat(np.arange(len(texts)), np.clip(ends, first, last) - np.clip(starts, first, last))
+        yield hashes[back:][ahead], owner[ahead]
 
 
 def count_sequences(labelled: DataFrame, order: int = ORDER) -> DataFrame:
-    """How often each longest sequence stands in each language, over all texts.
+    """How often each longest sequence stands in each language, over all texts: ``lang, hash, n``.
 
-    Input ``lang, text``.  Returns ``lang``, the hashes named by
-    ``_code_names`` and the count ``n``.
+    Input ``lang, text``.  Shorter sequences are endings of these.
     """
-    names = _code_names(order)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang in pc.unique(batch.column(0)).to_pylist():
                 for texts in _chunks(batch.column(1).filter(pc.equal(batch.column(0), lang))):
-                    points, at, _ = _symbols(texts, order)
-                    codes = _hash(points, at, order)
-                    counted = np.bincount(codes, minlength=1 << HASH_BITS)
-                    example = np.zeros(1 << HASH_BITS, dtype=np.int64)
-                    example[codes] = at
-                    seen = np.flatnonzero(counted)
-                    place = example[seen]
-                    columns = [_hash(points, place, n) for n in range(order, 0, -1)] + [_hash(points, place - 1, n) for n in range(order - 1, 0, -1)]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(seen), pa.string()), *[pa.array(c.astype(np.int32)) for c in columns], pa.array(counted[seen])],
-                        ["lang", *names, "n"])
-
-    kinds = ", ".join(f"{n} int" for n in names)
-    counts = labelled.select("lang", "text").mapInArrow(count, f"lang string, {kinds}, n long")
-    return counts.groupBy("lang", *names).agg(F.sum("n").alias("n"))
+                    for hashes, _ in _sequences(texts, order):
+                        hashes.sort()
+                        new = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1]))[: len(hashes)])
+                        counted = np.diff(np.append(new, len(hashes)))
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([lang] * len(new), pa.string()), pa.array(hashes[new].view(np.int64)), pa.array(counted)], ["lang", "hash", "n"])
+
+    counts = labelled.select("lang", "text").mapInArrow(count, "lang string, hash long, n long")
+    return counts.groupBy("lang", "hash").agg(F.sum("n").alias("n"))
+
+
+def _find(known: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``hashes`` in a sorted array, and whether they stand there."""
+    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    return at, known[at] == hashes
 
 
 @dataclass
 class LanguageModels:
     """Sorted hash arrays of all languages.
 
-    ``hashes[n]`` holds the known sequences of n symbols in ascending order;
-    ``logp[n]`` their log probability in each language; ``backoff[n]`` what a
-    language adds when the sequence is the history of an unseen one.
-    ``usual`` and ``spread`` describe the cross-entropy of training texts.
+    ``hashes[n]`` holds the known sequences of n symbols in ascending order
+    and ``logp[n]`` their log probability in each language.  ``histories[n]``
+    holds what stood before the last of n symbols, and ``backoff[n]`` the log
+    share that each language leaves there to symbols not seen.  ``usual`` and
+    ``spread`` describe the cross-entropy of training texts.
     """
 
     langs: list[str]
     hashes: dict[int, np.ndarray] = field(default_factory=dict)
     logp: dict[int, np.ndarray] = field(default_factory=dict)
+    histories: dict[int, np.ndarray] = field(default_factory=dict)
     backoff: dict[int, np.ndarray] = field(default_factory=dict)
     floor: float = 0.0
     usual: np.ndarray | None = None
     spread: np.ndarray | None = None
 
-    def _find(self, order: int, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        known = self.hashes[order]
-        at = np.minimum(np.searchsorted(known, codes), len(known) - 1)
-        return at, known[at] == codes
-
-    def log_probabilities(self, points: np.ndarray, at: np.ndarray, order: int) -> np.ndarray:
-        """Log probability of the symbols at ``at``, each after the ``order - 1`` before it; a column per language."""
+    def log_probabilities(self, hashes: np.ndarray, order: int) -> np.ndarray:
+        """Log probability of the last symbol of each sequence after the others; a column per language."""
         if order == 0:
-            return np.full((len(at), len(self.langs)), self.floor, dtype=np.float32)
-        place, hit = self._find(order, _hash(points, at, order))
+            return np.full((len(hashes), len(self.langs)), self.floor, dtype=np.float32)
+        place, hit = _find(self.hashes[order], hashes)
         out = self.logp[order][place]
         missed = np.flatnonzero(~hit)
         if len(missed):
-            lower = self.log_probabilities(points, at[missed], order - 1)
-            if order > 1:
-                place, hit = self._find(order - 1, _hash(points, at[missed] - 1, order - 1))
-                lower = lower + np.where(hit[:, None], self.backoff[order - 1][place], np.float32(0))
-            out[missed] = lower
+            unseen = hashes[missed]
+            place, hit = _find(self.histories[order], unseen >> _BITS)
+            out[missed] = self.log_probabilities(_endings(unseen, order - 1), order - 1) + np.where(hit[:, None], self.backoff[order][place], np.float32(0))
         return out
 
     def cross_entropy(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Mean negative log probability per symbol (row: text, column: language), and the number of symbols."""
         top = max(self.hashes)
-        points, at, owner = _symbols(texts, top)
-        totals = np.zeros((len(texts), len(self.langs)))
-        for first in range(0, len(at), 1 << 19):
-            here, whose = at[first : first + (1 << 19)], owner[first : first + (1 << 19)]
-            logp = self.log_probabilities(points, here, top)
+        totals, size = np.zeros((len(texts), len(self.langs))), np.zeros(len(texts), dtype=np.int64)
+        for hashes, owner in _sequences(texts, top, 1 << 19):
+            logp = self.log_probabilities(hashes, top)
             for i in range(len(self.langs)):
-                totals[:, i] -= np.bincount(whose, weights=logp[:, i], minlength=len(texts))
-        size = np.bincount(owner, minlength=len(texts))
+                totals[:, i] -= np.bincount(owner, weights=logp[:, i], minlength=len(texts))
+            size += np.bincount(owner, minlength=len(texts))
         return totals / np.maximum(size, 1)[:, None], size
 
 
-def build_models(counts: pd.DataFrame, order: int = ORDER) -> LanguageModels:
+def build_models(counts: pa.Table, order: int = ORDER) -> LanguageModels:
     """Interpolated Kneser-Ney estimates from the counts of :func:`count_sequences`.
 
     The longest sequences use their counts.  Shorter ones use the number of
     different symbols seen before them, so a frequent ending that follows
     only one history stays unlikely elsewhere.
     """
-    langs = sorted(counts["lang"].unique())
+    langs = sorted(pc.unique(counts["lang"]).to_pylist())
     models = LanguageModels(langs)
-    codes = counts[_code_names(order)].to_numpy()
-    which = counts["lang"].map({x: i for i, x in enumerate(langs)}).to_numpy(dtype=np.int64)
-    weight = counts["n"].to_numpy(dtype=np.float64)
-    # Rows of one order: (hash, hash of its ending, hash of its history, language, weight).
-    levels = {}
-    for n in range(order, 0, -1):
-        column = order - n
-        ending = codes[:, column + 1] if n > 1 else np.zeros(len(codes), dtype=np.int32)
-        history = codes[:, order + column] if n > 1 else np.zeros(len(codes), dtype=np.int32)
-        key = which << 32 | codes[:, column].astype(np.int64)
-        unique, first, inverse = np.unique(key, return_index=True, return_inverse=True)
-        total = np.bincount(inverse, weights=weight, minlength=len(unique)) if n == order else None
-        if n < order:
-            # One vote for each different longer sequence that ends in this one.
-            longer = np.unique(inverse << HASH_BITS | codes[:, column - 1]) >> HASH_BITS
-            total = np.bincount(longer, minlength=len(unique)).astype(np.float64)
-        levels[n] = (codes[first, column], ending[first], history[first], which[first], total)
-    alphabet = max(1, len(np.unique(levels[1][0])))
-    models.floor = float(np.log(1.0 / (alphabet * 4)))
-    shape = lambda n: (len(models.hashes[n]), len(langs))
+    lang = pc.index_in(counts["lang"], pa.array(langs, pa.string())).to_numpy().astype(np.uint64)
+    levels = {order: (lang, counts["hash"].to_numpy().view(np.uint64), counts["n"].to_numpy())}
+    tag = np.uint64(48)  # up to three symbols leave room for the language above them
+    for n in range(order - 1, 0, -1):
+        lang, longer, _ = levels[n + 1]
+        own, votes = np.unique(lang << tag | _endings(longer, n), return_counts=True)
+        levels[n] = (own >> tag, _endings(own, 3), votes)
+    models.floor = float(-np.log(4 * len(np.unique(levels[1][1]))))
     for n in range(1, order + 1):
-        own, ending, history, lang, total = levels[n]
-        models.hashes[n] = np.unique(own).astype(np.uint32)
-        place = np.searchsorted(models.hashes[n], own.astype(np.uint32))
-        group = lang << 32 | history.astype(np.int64)
-        _, inverse = np.unique(group, return_inverse=True)
-        sums, kinds = np.bincount(inverse, weights=total), np.bincount(inverse)
-        left_over = DISCOUNT * kinds / sums  # probability given to shorter sequences
-        if n == 1:
-            lower = np.full(shape(1), np.exp(models.floor))
-            share = np.zeros(len(langs))
-            share[lang] = left_over[inverse]
-            p = lower * np.where(share > 0, share, 1.0)
-        else:
-            # Every known sequence starts from its ending's probability, times the history's left-over share.
-            end_of = np.zeros(len(models.hashes[n]), dtype=np.int64)
-            end_of[place] = np.searchsorted(models.hashes[n - 1], ending.astype(np.uint32))
-            past = np.zeros(len(models.hashes[n]), dtype=np.uint32)
-            past[place] = history
-            share = np.ones((len(models.hashes[n - 1]), len(langs)))
-            at = np.searchsorted(models.hashes[n - 1], history.astype(np.uint32))
-            at = np.minimum(at, len(share) - 1)
-            known = models.hashes[n - 1][at] == history
-            share[at[known], lang[known]] = left_over[inverse][known]
-            models.backoff[n - 1] = np.log(share).astype(np.float32)
-            at = np.minimum(np.searchsorted(models.hashes[n - 1], past), len(share) - 1)
-            known = models.hashes[n - 1][at] == past
-            p = np.exp(models.logp[n - 1][end_of]).astype(np.float64) * np.where(known[:, None], share[at], 1.0)
-        p[place, lang] += np.maximum(total - DISCOUNT, 0) / sums[inverse]
-        models.logp[n] = np.log(p).astype(np.float32)
+        lang, own, total = levels.pop(n)
+        lang = lang.astype(np.int64)
+        models.hashes[n] = np.unique(own)
+        groups, inverse = np.unique(lang.astype(np.uint64) << tag | own >> _BITS, return_inverse=True)
+        sums = np.bincount(inverse, weights=total)
+        # What a history leaves to shorter sequences; all of it where a language does not know the history.
+        models.histories[n] = np.unique(_endings(groups, 3))
+        left_over = np.ones((len(models.histories[n]), len(langs)), dtype=np.float32)
+        left_over[np.searchsorted(models.histories[n], _endings(groups, 3)), (groups >> tag).astype(np.int64)] = DISCOUNT * np.bincount(inverse) / sums
+        models.backoff[n] = np.log(left_over)
+        shorter = np.searchsorted(models.hashes[n - 1], _endings(models.hashes[n], n - 1)) if n > 1 else None
+        p = np.exp(models.logp[n - 1][shorter]) if n > 1 else np.full((len(models.hashes[1]), len(langs)), np.exp(models.floor), dtype=np.float32)
+        p *= left_over[np.searchsorted(models.histories[n], models.hashes[n] >> _BITS)]
+        p[np.searchsorted(models.hashes[n], own), lang] += (total - DISCOUNT) / sums[inverse]
+        models.logp[n] = np.log(p)
     return models
 
 
@@ -270,12 +234,14 @@ def train(labelled: DataFrame, order: int = ORDER) -> LanguageModels | None:
     """Models of all languages in ``labelled`` (columns ``lang``, ``text``); None without any text with a letter.
 
     Rows without a language or text are left out.  All other texts are
-    counted whole, and all of them calibrate the rejection.  What reaches the
-    driver is at most ``2 ** HASH_BITS`` sequences per language.
+    counted whole, and all of them calibrate the rejection.  The models are
+    built on the driver and sent to all tasks: their size is the number of
+    different sequences of ``order`` letters times that of languages, which
+    levels off as texts are added.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
-    counts = count_sequences(labelled, order).toArrow().to_pandas(strings_to_categorical=True, split_blocks=True, self_destruct=True)
-    if not len(counts):
+    counts = count_sequences(labelled, order).toArrow()
+    if not counts.num_rows:
         return None
     models = build_models(counts, order)
     del counts
