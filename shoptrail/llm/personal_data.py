@@ -1,9 +1,9 @@
 """Finding personal data, and learning from it where more of it stands.
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
-their form.  They are the seeds of a bootstrap: the label in front of a seed
-("phone:", "card no =") is a lexical pattern, and what else stands behind the
-same label is an instance.  Over a few rounds Spark scores patterns by the
+their form.  They are the seeds of a bootstrap: the words in front of a seed
+are a lexical pattern, be it a label ("phone:", "card no =") or running text
+("call me on"), and what else stands behind the same words is an instance.  Over a few rounds Spark scores patterns by the
 share of their instances that are believed, and instances by their patterns;
 trusted patterns then reveal identifiers whose form alone says nothing.
 """
@@ -25,14 +25,17 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
 LEARNED = "learned"
 
-# A label: up to three words and a colon, equals or number sign; then a value with a digit or an at sign.
+# A label: up to three words, then a colon, equals or number sign, or in running text just a space; then a value
+# with a digit or an at sign.
 # A value may be written in groups with digits, such as "(645) 555-3399" or "GB29 NWBK 6016 1331".
 GROUP = r"\(?[A-Z]{0,4}[0-9][0-9A-Z()-]++(?=[.,;!?\"')\]]*(?:\s|$))"
 GROUPED = GROUP + r"(?:\x20(?:[A-Z]{2,4}\x20)?" + GROUP + ")++"
-LABELLED = r"(?<![^\s])(?:[\p{L}_.-]{1,30}\x20){0,2}[\p{L}_.-]{2,30}\x20?[:=#]\x20?(?:" + GROUPED + r"|[^\s:=#]*[0-9@][^\s]*)"
-LABEL_PART = r"^(.*?)\x20?[:=#]"
+WORDS = r"(?:[\p{L}_.-]{1,30}\x20){0,2}[\p{L}_.-]{2,30}"
+SEPARATOR = r"(?:\x20?[:=#]\x20?|\x20)"
+LABELLED = r"(?<![^\s])" + WORDS + SEPARATOR + "(?:" + GROUPED + r"|[^\s:=#]*[0-9@][^\s]*)"
+LABEL_PART = "^(" + WORDS + r"(?:\x20?[:=#])?)"
 # What stands before the value; a bracket around its first digits belongs to it.
-BEFORE_VALUE = r"^.*?[:=#]\x20?(?:[\"'\[]|\((?![0-9]+\)[\x20-]?[0-9]))*"
+BEFORE_VALUE = "^" + WORDS + SEPARATOR + r"(?:[\"'\[]|\((?![0-9]+\)[\x20-]?[0-9]))*"
 VALUE_PART = BEFORE_VALUE + r"(.*?)[\"')\].,;!?]*$"
 
 ROUNDS = 3
@@ -74,6 +77,17 @@ def seed_spans(text: Column) -> dict[str, Column]:
                     "phone": F.when(F.contains(text, F.lit("+")), found["phone"]).otherwise(none)}
 
 
+def _patterns(label: Column) -> Column:
+    """The patterns that the words in front of a value give.
+
+    A label with its sign is one pattern.  Running text gives its last three
+    and its last two words; one word alone says too little.
+    """
+    last_two = F.regexp_extract(label, r"[^\x20]+\x20[^\x20]+$", 0)
+    return F.when(label.rlike("[:=#]$"), F.array(F.regexp_replace(label, r"\x20?[:=#]$", ":"))).otherwise(
+        F.array_remove(F.array_distinct(F.array(F.when(last_two != "", label).otherwise(""), last_two)), ""))
+
+
 def _trusted(edges: DataFrame) -> DataFrame:
     """``label``s whose instances are mostly believed, after a few rounds over the label-value graph.
 
@@ -118,6 +132,7 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     spots = spots.where("at is not null").select("row", "at.*", F.col("known.value").alias("known"))
     spots = spots.withColumn("seed", F.col("known").isNotNull()).withColumn("value", F.coalesce("known", "value"))
     spots = spots.where(F.length("value") >= LEAST_LENGTH)
+    spots = spots.withColumn("label", F.explode(_patterns(F.col("label"))))
     edges = materialize(spots.groupBy("label", "value").agg(F.max("seed").alias("seed")))
     new = spots.where(~F.col("seed")).join(_trusted(edges), "label")
     span = F.struct("start", (F.col("start") + F.length("value")).alias("end"), "value")
