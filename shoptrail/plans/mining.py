@@ -7,7 +7,7 @@ import math
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler, Word2Vec
+from pyspark.ml.feature import StandardScaler, VectorAssembler, Word2Vec
 from pyspark.ml.fpm import PrefixSpan
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
@@ -18,6 +18,7 @@ from shoptrail import schema
 from shoptrail.operators import engagement as E
 from shoptrail.operators import paths as P
 from shoptrail.operators import timeline
+from shoptrail.operators.ranking import global_row_number
 from shoptrail.plans.common import track_events
 from shoptrail.plans.path_reports import product_transition_probabilities
 from shoptrail.session import checkpoint_dir, materialize
@@ -123,11 +124,10 @@ def implicit_feedback_recommendations(spark: SparkSession, tables_dir: str, k: i
         F.col("impression_count") * 0.1 + F.col("product_view_count") + F.col("added_to_cart_count") * 3 + F.col("product_order_count") * 5
     ).cast("float")
     ratings = materialize(counts.select("user_id", "product_id", strength.alias("strength")).where(F.col("strength") > 0))
-    indexers = Pipeline(stages=[
-        StringIndexer(inputCol="user_id", outputCol="user_ix"),
-        StringIndexer(inputCol="product_id", outputCol="item_ix"),
-    ]).fit(ratings)
-    indexed = materialize(indexers.transform(ratings))
+    # ALS wants numbers for ids; they are given out in Spark, so users need not fit on one machine.
+    users, items = (materialize(global_row_number(ratings.select(key).distinct(), [F.col(key)], ix).withColumn(ix, F.col(ix).cast("int")))
+                    for key, ix in (("user_id", "user_ix"), ("product_id", "item_ix")))
+    indexed = materialize(ratings.join(users, "user_id").join(items, "product_id"))
     als = ALS(userCol="user_ix", itemCol="item_ix", ratingCol="strength", implicitPrefs=True, rank=16, maxIter=10,
               regParam=0.05, alpha=10.0, coldStartStrategy="drop", seed=7)
     model = als.fit(indexed)
@@ -140,8 +140,8 @@ def implicit_feedback_recommendations(spark: SparkSession, tables_dir: str, k: i
     tiered = materialize(seen.withColumn("tier", F.ceil(F.log2(F.col("seen") + 1)).cast("int")))
     flat = None
     for row in tiered.select("tier").distinct().orderBy("tier").collect():
-        users = tiered.where(F.col("tier") == row.tier).select("user_ix")
-        recs = model.recommendForUserSubset(users, k + 2 ** row.tier)
+        asked = tiered.where(F.col("tier") == row.tier).select("user_ix")
+        recs = model.recommendForUserSubset(asked, k + 2 ** row.tier)
         part = recs.select("user_ix", F.posexplode("recommendations").alias("pos", "r")).select(
             "user_ix", "pos", F.col("r.item_ix").alias("item_ix"), F.col("r.rating").alias("score")
         )
@@ -150,8 +150,6 @@ def implicit_feedback_recommendations(spark: SparkSession, tables_dir: str, k: i
     ranked = unseen.withColumn("rank", F.row_number().over(Window.partitionBy("user_ix").orderBy("pos")).cast("long")).where(
         F.col("rank") <= k
     )
-    users = indexed.select("user_ix", "user_id").distinct()
-    items = indexed.select("item_ix", "product_id").distinct()
     return ranked.join(users, "user_ix").join(items, "item_ix").select("user_id", "rank", "product_id", F.col("score").cast("double"))
 
 
