@@ -27,7 +27,7 @@ def event_log_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_ingest(spark: SparkSession, lines: DataFrame, events_path: str, quarantine_path: str) -> None:
     """Parse ``lines`` once and write the typed events and the quarantine as new versions."""
-    classified = parse.classified_events(spread_lines(spark, lines)).persist()
+    classified = parse.events_and_rejected(spread_lines(spark, lines)).persist()
     try:
         events = parse.typed_events(parse.accepted_of(classified))
         rejected = parse.rejected_of(classified)

@@ -62,3 +62,8 @@ def test_every_line_in_exactly_one_class(spark, data_dir):
     counts = {r.line_class: r.lines for r in parse.line_class_counts(lines).collect()}
     assert sum(counts.values()) == lines.count()
     assert counts["accepted"] == parse.parse_lines(lines).count()
+
+
+def test_only_rejected_lines_keep_their_text_for_the_cache(spark):
+    rows = parse.events_and_rejected(lines_frame(spark, '{"event":"e"}\nnot json')).collect()
+    assert {r.line_no: (r.event, r.line) for r in rows} == {1: ("e", None), 2: (None, "not json")}
