@@ -36,10 +36,13 @@ def erase_users(requests: DataFrame, logs: dict[str, DataFrame], counters: DataF
     user = _filled("user_id")
     owners = lines.where(user.isNotNull() & _filled("anonymous_id").isNotNull()).groupBy("anonymous_id").agg(F.min("user_id").alias("owner"), F.max("user_id").alias("other"))
     owners = owners.where("owner = other").join(requests.withColumnRenamed("user_id", "owner"), "owner", "left_semi").select("anonymous_id", "owner")
-    asked = requests.select(F.col("user_id").alias("asked"))
+    # The lists of ids are hashed, so that the lines are neither sorted nor held in memory to meet them.
+    asked = requests.select("user_id", F.col("user_id").alias("erased_for")).hint("shuffle_hash")
+    named = lines.where(user.isNotNull()).join(asked, "user_id", "left")
     # A request for '' names the lines that carry ''.
-    marked = lines.join(asked, F.col("user_id") == F.col("asked"), "left").join(owners, "anonymous_id", "left")
-    marked = materialize(marked.withColumn("erased_for", F.coalesce("asked", F.when(user.isNull(), F.col("owner")))))
+    blank = F.when(F.col("user_id").isNotNull() & F.lit(not requests.where("user_id = ''").isEmpty()), F.lit(""))
+    unnamed = lines.where(user.isNull()).join(owners.hint("shuffle_hash"), "anonymous_id", "left").withColumn("erased_for", F.coalesce(blank, "owner"))
+    marked = materialize(named.select(*lines.columns, "erased_for").union(unnamed.select(*lines.columns, "erased_for")))
     for name in logs:
         outputs.write_version(marked.where((F.col("log") == name) & F.col("erased_for").isNull()).select(*schema.LINE_COLUMNS), f"{out}/{name}")
     outputs.write_version(counters.join(requests, "user_id", "left_anti").select(*counters.columns), f"{out}/counters")
