@@ -39,7 +39,8 @@ def purchase_funnel(spark: SparkSession, tables_dir: str, hours: int = 24) -> Da
     only among the events that the step before left over, so the scans get
     smaller from step to step.
     """
-    events = _timed_events(spark, tables_dir, "product_id", "product_list")
+    funnel = (schema.PLP_SCROLLED, schema.PRODUCT_VIEWED, schema.PRODUCT_ADDED_TO_CART, schema.PRODUCT_ORDERED)
+    events = materialize(_timed_events(spark, tables_dir, "product_id", "product_list").where(F.col("event").isin(*funnel)))
     ids = F.when(_is(schema.PLP_SCROLLED), F.array_distinct("product_list")).when(
         F.col("event").isin(schema.PRODUCT_VIEWED, schema.PRODUCT_ADDED_TO_CART, schema.PRODUCT_ORDERED), F.array("product_id"))
     touched = events.select(*timeline.VISITOR, *timeline.LOG_ORDER, "event", F.explode(ids).alias("product_id")).where("product_id <> ''")
