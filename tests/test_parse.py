@@ -67,3 +67,12 @@ def test_every_line_in_exactly_one_class(spark, data_dir):
 def test_only_rejected_lines_keep_their_text_for_the_cache(spark):
     rows = parse.events_and_rejected(lines_frame(spark, '{"event":"e"}\nnot json')).collect()
     assert {r.line_no: (r.event, r.line) for r in rows} == {1: ("e", None), 2: (None, "not json")}
+
+
+def test_filters_on_fields_do_not_read_the_line_again(spark):
+    events = parse.parse_lines(lines_frame(spark, '{"event":"e"}'))
+    kept = events.where("received_at is not null and section is not null and user_id is not null").select("event", "received_at", "section")
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    # One conversion of the line's object and one of its properties.
+    assert plan.count("StructField(anonymousId") == 1
+    assert plan.count("StructField(section") == 1
