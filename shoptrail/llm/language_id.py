@@ -21,6 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.llm.memory import give_back, released
+
 ORDER = 4  # longest character sequence; four symbols of 16 bits fill a hash
 DISCOUNT = 0.75
 UNKNOWN = "und"
@@ -82,6 +84,7 @@ def count_sequences(labelled: DataFrame, order: int = ORDER) -> DataFrame:
     Input ``lang, text``.  Shorter sequences are endings of these.
     """
 
+    @released
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang in pc.unique(batch.column(0)).to_pylist():
@@ -204,6 +207,7 @@ def calibrate(labelled: DataFrame, models: LanguageModels) -> None:
     """
     shared = labelled.sparkSession.sparkContext.broadcast(models)
 
+    @released
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             label = pc.index_in(batch.column(0), pa.array(shared.value.langs, pa.string())).to_numpy(zero_copy_only=False)
@@ -270,6 +274,7 @@ def identify(docs: DataFrame, models: LanguageModels | None, text: str = "text")
         for best, share, entropy, size in _scores(model, texts):
             allowed = model.usual[best] + MARGIN + TOLERANCE * model.spread[best] / np.sqrt(np.maximum(size, 1))
             out.append((names[best], share, (best >= 0) & (entropy <= allowed)))
+        give_back()
         columns = [np.concatenate(x) for x in zip(*out)] if out else [[], [], []]
         kinds = [pa.string(), pa.float64(), pa.bool_()]
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["lang_pred", "score", "accepted"])

@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.llm.memory import released
 from shoptrail.llm.spans import computed_once
 from shoptrail.llm.text import word_count
 from shoptrail.session import materialize
@@ -106,6 +107,7 @@ def _repeats(docs: DataFrame, run_words: int) -> DataFrame:
     again = picked.groupBy("line").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("line")
     near = picked.join(again, "line").groupBy("key", "digest").agg(F.collect_set("at").alias("near"))
 
+    @released
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in _line_slices(whole)):
             key, digest, hashes, words, near = batch.columns

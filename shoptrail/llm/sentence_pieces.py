@@ -26,6 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.llm.memory import released
 from shoptrail.llm.units import CUT, encode_texts, pack, take_ragged
 
 MARK = "▁"  # stands for a space inside pieces
@@ -177,6 +178,7 @@ def encode_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", m
     model_file = model_file or default_model()
     kind = docs.schema[key].dataType.simpleString()
 
+    @released
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load(model_file)
         for batch in batches:
