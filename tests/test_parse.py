@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 import duckdb
 import pytest
@@ -6,6 +7,8 @@ import pytest
 import brute
 import fixtures
 from conftest import INGESTED, lines_frame
+from shoptrail.plans import journeys
+from shoptrail.plans.common import section_events
 from shoptrail.sources import parse
 
 
@@ -76,3 +79,24 @@ def test_filters_on_fields_do_not_read_the_line_again(spark):
     # One conversion of the line's object and one of its properties.
     assert plan.count("StructField(anonymousId") == 1
     assert plan.count("StructField(section") == 1
+
+
+# Made-up lines; the second spells an event and a name with JSON escapes.
+ESCAPED = r"""
+{"anonymousId":"a","userId":"u","event":"product_added_to_cart","receivedAt":"2024-03-04T00:00:01.0Z","properties":{"product_id":"p1","section":"PLP"}}
+{"anonymousId":"a","userId":"u","event":"product_\u0061dded_to_cart","receivedAt":"2024-03-04T00:00:02.0Z","properties":{"product_id":"p2","s\u0065ction":"PLP"}}
+{"anonymousId":"a","userId":"u","event":"product_viewed","receivedAt":"2024-03-04T00:00:03.0Z","properties":{"product_id":"p3"}}
+"""
+
+
+def test_lines_without_the_wanted_texts_stay_unparsed(spark, tmp_path):
+    lines_frame(spark, ESCAPED).write.parquet(f"{tmp_path}/track_lines.parquet")
+    lines_frame(spark, ESCAPED, "again.jsonl").write.parquet(f"{tmp_path}/replay_lines.parquet")
+    spark.createDataFrame([("p2", "Shoe", 9.5)], "product_id string, title string, price double").write.parquet(f"{tmp_path}/products.parquet")
+    carts = journeys.open_carts(spark, str(tmp_path))
+    assert sorted((r.product_id, r.title) for r in carts.collect()) == [("p1", None), ("p2", "Shoe")]
+    sections = section_events(spark, str(tmp_path))
+    assert sorted(r.product_id for r in sections.collect()) == ["p1", "p2"]
+    for result, text in ((carts, "product_ordered"), (sections, "section")):
+        plan = result._jdf.queryExecution().optimizedPlan().toString()
+        assert re.search(rf"Contains\(line#\d+, {text}\)", plan)
