@@ -17,7 +17,7 @@ from shoptrail.functions import render
 from shoptrail.operators import engagement as E
 from shoptrail.operators import paths as P
 from shoptrail.operators import timeline
-from shoptrail.plans.common import parsed_track, spread_lines, track_events
+from shoptrail.plans.common import parsed_track, section_events, spread_lines, track_events
 from shoptrail.plans.path_reports import section_path_counts, view_anchored_counts_of
 from shoptrail.operators import ranking
 from shoptrail.session import scratch_path
@@ -42,7 +42,7 @@ def parse_received_at(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_has_section(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted events carrying any page section, the empty one included."""
-    return P.with_section(track_events(spark, tables_dir))
+    return section_events(spark, tables_dir)
 
 
 def classify_path_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def segment_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     Rows with the same visitor and segment form one path (views, then an
     optional closing cart add); a null segment is the visitor's first path.
     """
-    events = P.with_section(P.timed(track_events(spark, tables_dir))).select("anonymous_id", *timeline.LOG_ORDER, "event")
+    events = P.timed(section_events(spark, tables_dir)).select("anonymous_id", *timeline.LOG_ORDER, "event")
     keyed = timeline.with_visitor_key(events).withColumn("kind", P.event_kind(F.col("event")))
     breaker = F.when(F.col("kind") != F.lit(P.VIEW), timeline.order_key())
     segmented = timeline.last_before(keyed, breaker, "segment")
