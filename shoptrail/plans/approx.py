@@ -9,7 +9,7 @@ from shoptrail import schema
 from shoptrail.operators import engagement as E
 from shoptrail.operators import paths as P
 from shoptrail.operators import sketches as S
-from shoptrail.plans.common import track_events
+from shoptrail.plans.common import section_events, track_events, user_events
 from shoptrail.functions.times import utc_day
 
 # Heavy hitters: report keys holding at least this share of all occurrences.
@@ -35,7 +35,7 @@ def approx_distinct_users_per_product(spark: SparkSession, tables_dir: str) -> D
 
 def approx_engagement_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """p50, p90 and p99 of each engagement counter over all user-product rows."""
-    counts = E.user_product_engagement(track_events(spark, tables_dir))
+    counts = E.user_product_engagement(user_events(spark, tables_dir))
     qs = [0.5, 0.9, 0.99]
     row = counts.agg(*[F.percentile_approx(c, qs, 10000).alias(c) for c in schema.COUNTER_COLUMNS])
     stacked = row.unpivot([], list(schema.COUNTER_COLUMNS), "counter", "q")
@@ -47,7 +47,7 @@ def approx_engagement_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 
 def approx_heavy_hitter_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most frequent section paths, found with a bounded-memory summary."""
-    paths = P.section_paths(track_events(spark, tables_dir)).select(F.to_json("steps").alias("key"))
+    paths = P.section_paths(section_events(spark, tables_dir)).select(F.to_json("steps").alias("key"))
     hits = S.heavy_hitters(paths, "key", HEAVY_COUNTERS, HEAVY_SHARE)
     return hits.select(F.from_json("key", schema.STEPS_TYPE).alias("steps"), F.col("estimate").cast("long").alias("frequency"))
 

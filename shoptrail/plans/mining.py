@@ -19,7 +19,7 @@ from shoptrail.operators import engagement as E
 from shoptrail.operators import paths as P
 from shoptrail.operators import timeline
 from shoptrail.operators.ranking import global_row_number
-from shoptrail.plans.common import track_events
+from shoptrail.plans.common import section_events, track_events, user_events
 from shoptrail.plans.path_reports import product_transition_probabilities
 from shoptrail.session import checkpoint_dir, materialize
 from shoptrail.sources import tables
@@ -36,7 +36,7 @@ def frequent_view_sequences(spark: SparkSession, tables_dir: str, min_support: f
     Runs Spark's distributed PrefixSpan over the paths' product ids (null ids
     removed, cart flag ignored); each path is a sequence of one-id itemsets.
     """
-    paths = P.section_paths(track_events(spark, tables_dir))
+    paths = P.section_paths(section_events(spark, tables_dir))
     seqs = paths.select(
         F.transform(F.filter(F.col("steps"), lambda s: s["product_id"].isNotNull()), lambda s: F.array(s["product_id"])).alias("sequence")
     )
@@ -117,7 +117,7 @@ def implicit_feedback_recommendations(spark: SparkSession, tables_dir: str, k: i
     view weighs 1, an impression 0.1, a cart add 3 and an order 5.
     Output: ``user_id, rank, product_id, score``.
     """
-    week = E.user_product_engagement(track_events(spark, tables_dir))
+    week = E.user_product_engagement(user_events(spark, tables_dir))
     stored = tables.engagement_totals(spark, tables_dir).select("user_id", "product_id", *schema.COUNTER_COLUMNS)
     counts = E.add_counters(stored, week).where(F.col("product_id") != F.lit(""))
     strength = (
@@ -177,7 +177,7 @@ def cart_add_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame
     engagement counts (label: at least one cart add) and scores every pair.
     Output: ``user_id, product_id, probability, label``.
     """
-    data = materialize(propensity_features(E.user_product_engagement(track_events(spark, tables_dir))))
+    data = materialize(propensity_features(E.user_product_engagement(user_events(spark, tables_dir))))
     model = fit_propensity(data)
     scored = model.transform(data)
     return scored.select("user_id", "product_id", vector_to_array("probability")[1].alias("probability"),
@@ -189,7 +189,7 @@ def product_embeddings_from_paths(spark: SparkSession, tables_dir: str, size: in
 
     Output: ``product_id, vector`` (``size`` doubles).
     """
-    paths = P.section_paths(track_events(spark, tables_dir))
+    paths = P.section_paths(section_events(spark, tables_dir))
     sentences = paths.select(
         F.transform(F.filter("steps", lambda s: s["product_id"].isNotNull()), lambda s: s["product_id"]).alias("ids")
     ).where(F.size("ids") > 0)
